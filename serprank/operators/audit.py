@@ -31,12 +31,12 @@ def duplicate_keys(df: DataFrame, query: str = "srch_id", item: str = "prop_id",
     return by_item.unionByName(by_position).unionByName(whole)
 
 
-def varying_within(df: DataFrame, key: str, col: str) -> DataFrame:
-    """Groups in which a column takes more than one value."""
+def varying_within(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """Groups in which a column takes more than one value, with its smallest and largest value."""
     return (
-        df.groupBy(key)
-        .agg(F.min(col).alias(f"min_{col}"), F.max(col).alias(f"max_{col}"), F.count(F.lit(1)).alias("rows"))
-        .where(F.col(f"min_{col}") != F.col(f"max_{col}"))
+        df.groupBy(*keys)
+        .agg(F.min(col).alias("min_value"), F.max(col).alias("max_value"))
+        .where(F.col("min_value") != F.col("max_value"))
     )
 
 

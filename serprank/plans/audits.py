@@ -35,12 +35,17 @@ GROUP BY srch_id, prop_id"""
 
 
 def varying_random_flag(spark: SparkSession, folder: str) -> DataFrame:
-    """Searches whose random-order flag is not constant."""
-    return audit.varying_within(logs.search_log(spark, folder), "srch_id", "random_bool")
+    """Searches, in either log, whose random-order flag is not constant."""
+    both = logs.search_log(spark, folder).select(F.lit("labelled").alias("log"), "srch_id", "random_bool").unionByName(
+        logs.test_log(spark, folder).select(F.lit("unlabelled").alias("log"), "srch_id", "random_bool")
+    )
+    return audit.varying_within(both, ["log", "srch_id"], "random_bool")
 
 
-VARYING_RANDOM_FLAG_SQL = """SELECT srch_id, min(random_bool) AS min_random_bool, max(random_bool) AS max_random_bool, count(*) AS rows
-FROM search_log GROUP BY srch_id HAVING min(random_bool) <> max(random_bool)"""
+VARYING_RANDOM_FLAG_SQL = """SELECT log, srch_id, min(random_bool) AS min_value, max(random_bool) AS max_value
+FROM (SELECT 'labelled' AS log, srch_id, random_bool FROM search_log
+      UNION ALL SELECT 'unlabelled', srch_id, random_bool FROM test_log)
+GROUP BY log, srch_id HAVING min(random_bool) <> max(random_bool)"""
 
 
 def attribute_consistency(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,9 +138,9 @@ def train_test_key_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def _overlap_sql(col: str) -> str:
     return (
-        f"SELECT '{col}' AS key, (SELECT count(DISTINCT {col}) FROM search_log)::BIGINT AS train_distinct, "
-        f"(SELECT count(DISTINCT {col}) FROM test_log)::BIGINT AS test_distinct, "
-        f"(SELECT count(*) FROM (SELECT DISTINCT {col} FROM search_log INTERSECT SELECT DISTINCT {col} FROM test_log)) AS both, "
+        f"SELECT '{col}' AS \"column\", (SELECT count(DISTINCT {col}) FROM search_log)::BIGINT AS in_train, "
+        f"(SELECT count(DISTINCT {col}) FROM test_log)::BIGINT AS in_test, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {col} FROM search_log INTERSECT SELECT DISTINCT {col} FROM test_log)) AS in_both, "
         f"(SELECT count(*) FROM (SELECT DISTINCT {col} FROM test_log EXCEPT SELECT DISTINCT {col} FROM search_log)) AS test_only, "
         f"(SELECT count(*) FROM (SELECT DISTINCT {col} FROM search_log EXCEPT SELECT DISTINCT {col} FROM test_log)) AS train_only"
     )
@@ -223,16 +228,25 @@ SELECT srch_id + (SELECT off FROM o), prop_id, true, NULL::INT, NULL::INT, NULL:
 
 
 def test_overlap_audit(spark: SparkSession, folder: str, offset: int = 50_000_000_000, output: str | None = None) -> DataFrame:
-    """Public labelled rows matching an unlabelled (search, property) once their ids are shifted back.
+    """Unlabelled (search, property) pairs that the public labelled copy also holds once its ids
+    are shifted back, with the public position, click and booking.
 
-    The matches are saved as a table (an audit of leakage between the public copy
-    and the set to be ranked, never a training input) and read back.
+    The matches are saved as a table under ``matched`` (an audit of leakage between
+    the public copy and the set to be ranked, never a training input), the matched
+    and unmatched pair counts under ``counts``; the matches are read back.
     """
-    matched = sets.overlap_audit(unlabelled_raw(spark, folder), logs.public_log(spark, folder), offset)
+    test = unlabelled_raw(spark, folder)
+    matched = sets.overlap_audit(test, logs.public_log(spark, folder), offset)
     path = output or scratch_path(spark, "test_overlap_audit")
-    matched.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
-TEST_OVERLAP_AUDIT_SQL = """SELECT * REPLACE (srch_id - 50000000000 AS srch_id) FROM public_log p
-WHERE EXISTS (SELECT 1 FROM test_log t WHERE t.srch_id = p.srch_id - 50000000000 AND t.prop_id = p.prop_id)"""
+    matched.write.mode("errorifexists").parquet(f"{path}/matched")
+    saved = spark.read.parquet(f"{path}/matched")
+    sets.overlap_counts(test, saved).write.mode("errorifexists").parquet(f"{path}/counts")
+    return saved
+
+
+TEST_OVERLAP_AUDIT_SQL = """SELECT srch_id, prop_id, position, click_bool, booking_bool FROM (
+  SELECT srch_id - 50000000000 AS srch_id, prop_id, position, click_bool, booking_bool,
+         row_number() OVER (PARTITION BY srch_id, prop_id
+                            ORDER BY position NULLS FIRST, click_bool NULLS FIRST, booking_bool NULLS FIRST) AS n
+  FROM public_log) p
+WHERE n = 1 AND EXISTS (SELECT 1 FROM test_log t WHERE t.srch_id = p.srch_id AND t.prop_id = p.prop_id)"""

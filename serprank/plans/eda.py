@@ -364,15 +364,15 @@ SELECT measure, numerator, denominator, numerator / denominator AS share FROM m"
 
 
 def top_destinations(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
-    """The destinations with most labelled impressions, with their bookings and booking rate."""
+    """The destinations with most labelled impressions, with their bookings."""
     agg = rates.rate_by(labelled(spark, folder), ["srch_destination_id"])
     top = agg.orderBy(F.col("impressions").desc(), F.col("srch_destination_id").asc()).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("impressions").desc(), F.col("srch_destination_id"))))
-    return ranked.select("rank", "srch_destination_id", "impressions", "bookings", "booking_rate")
+    return ranked.select("srch_destination_id", "rank", "impressions", "bookings")
 
 
 TOP_DESTINATIONS_SQL = f"""WITH {CLEAN_LABELLED_SQL},
 a AS (SELECT srch_destination_id, {_RATES} FROM clean GROUP BY ALL)
-SELECT (row_number() OVER (ORDER BY impressions DESC, srch_destination_id))::INT AS rank, srch_destination_id, impressions,
-       bookings, booking_rate
+SELECT srch_destination_id, (row_number() OVER (ORDER BY impressions DESC, srch_destination_id))::INT AS rank, impressions,
+       bookings
 FROM a ORDER BY impressions DESC, srch_destination_id LIMIT 20"""

@@ -83,8 +83,22 @@ FROM p LEFT JOIN m USING (srch_id) GROUP BY ALL"""
 
 def tie_aware_ndcg(spark: SparkSession, folder: str) -> DataFrame:
     """NDCG@5 of the ranker where tied scores share their mean gain."""
-    ranker = scored_pairs(spark, folder).where(F.col("model") == RANKER)
-    return metrics.ndcg_tie_aware(ranker, ["model", "srch_id"], "relevance", "score")
+    ranker = scored_pairs(spark, folder).where(F.col("model") == RANKER).drop("model")
+    return metrics.ndcg_tie_aware(ranker, ["srch_id"], "relevance", "score")
+
+
+TIE_AWARE_NDCG_SQL = """WITH rel AS (SELECT srch_id, prop_id, max(4 * booking_bool + click_bool) AS relevance FROM search_log GROUP BY ALL),
+j AS (SELECT s.srch_id, s.score, rel.relevance FROM model_scores s LEFT JOIN rel USING (srch_id, prop_id)
+      WHERE s.model = 'ranker_v1'),
+g AS (SELECT srch_id, score, count(*) AS cnt, avg(relevance) AS mg FROM j GROUP BY srch_id, score),
+t AS (SELECT *, coalesce(sum(cnt) OVER (PARTITION BY srch_id ORDER BY score DESC NULLS LAST
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 1 AS start FROM g),
+d AS (SELECT srch_id, sum(mg / log2(r.range + 1)) AS dcg
+      FROM t JOIN range(1, 6) r ON r.range BETWEEN t.start AND t.start + t.cnt - 1 GROUP BY srch_id),
+i AS (SELECT srch_id, sum(CASE WHEN irk <= 5 THEN relevance / log2(irk + 1) ELSE 0 END) AS idcg
+      FROM (SELECT *, row_number() OVER (PARTITION BY srch_id ORDER BY relevance DESC NULLS LAST) AS irk FROM j)
+      GROUP BY srch_id)
+SELECT srch_id, CASE WHEN idcg > 0 THEN dcg / idcg END AS ndcg5 FROM i LEFT JOIN d USING (srch_id)"""
 
 
 def median_price_ranking(search_log: DataFrame) -> DataFrame:

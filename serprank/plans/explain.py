@@ -27,19 +27,23 @@ def tree_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return trees.feature_importance(logs.ranker_trees(spark, folder), top=20)
 
 
-TREE_FEATURE_IMPORTANCE_SQL = """SELECT feature, count(*) AS splits, sum(split_gain) AS gain,
+TREE_FEATURE_IMPORTANCE_SQL = """SELECT feature, count(*) AS splits, sum(split_gain) AS total_gain,
        (row_number() OVER (ORDER BY sum(split_gain) DESC, feature))::INT AS rank
-FROM ranker_trees WHERE feature IS NOT NULL GROUP BY feature ORDER BY gain DESC, feature LIMIT 20"""
+FROM ranker_trees WHERE feature IS NOT NULL GROUP BY feature ORDER BY total_gain DESC, feature LIMIT 20"""
 
 
 def tree_shap_values(spark: SparkSession, folder: str) -> DataFrame:
     """Exact Shapley contributions of the stored ensemble for every distinct unlabelled row and used feature."""
+    return _tree_shap_long(spark, folder).drop("value")
+
+
+def _tree_shap_long(spark: SparkSession, folder: str) -> DataFrame:
     return trees.shap_values(_rows(spark, folder), logs.ranker_trees(spark, folder), KEYS)
 
 
 def shap_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean absolute and signed contribution and value correlation per feature, top 20."""
-    return trees.shap_summary(tree_shap_values(spark, folder)).select("feature", "mean_abs_phi", "mean_phi", "corr", "rank")
+    return trees.shap_summary(_tree_shap_long(spark, folder)).select("feature", "mean_abs_phi", "mean_phi", "corr", "rank")
 
 
 def sample_shap_values(spark: SparkSession, folder: str, n: int = 1000, seed: int = 42) -> DataFrame:

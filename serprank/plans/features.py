@@ -144,7 +144,8 @@ def joined_features(spark: SparkSession, folder: str, output: str | None = None)
     """Builds stage one over both logs, writes it partitioned by ``is_test`` and reads it back."""
     path = output or scratch_path(spark, "joined_features")
     joined_features_frame(spark, folder).write.mode("errorifexists").partitionBy("is_test").parquet(path)
-    return spark.read.parquet(path)
+    # Partition values are read back as text; restore the boolean tag.
+    return spark.read.parquet(path).withColumn("is_test", F.col("is_test").cast("boolean"))
 
 
 # ---------------------------------------------------------------- position encodings

@@ -9,6 +9,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (evaluation.ndcg_per_search, evaluation.NDCG_PER_SEARCH_SQL),
+    (evaluation.tie_aware_ndcg, evaluation.TIE_AWARE_NDCG_SQL),
     (evaluation.mean_ndcg_by_model, evaluation.MEAN_NDCG_BY_MODEL_SQL),
     (evaluation.median_price_ranking_ndcg, evaluation.MEDIAN_PRICE_RANKING_NDCG_SQL),
     (evaluation.expected_relevance_scores, evaluation.EXPECTED_RELEVANCE_SCORES_SQL),
