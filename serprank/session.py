@@ -34,14 +34,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers, as ``--py-files`` would.
+    """Make this package importable in the Python workers of a local session.
 
     Python UDFs and broadcast model objects refer to serprank's own classes, so
-    the workers must import it. Done once per application: the package is zipped
-    on the driver and handed to Spark, which copies it to every executor.
+    the workers must import it. On a cluster the package is deployed with the
+    application (``spark-submit --py-files serprank.zip`` or installed on the
+    executors) and nothing is done here. A local session gets the package zipped
+    once per application and handed to Spark, as ``--py-files`` would.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     root = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="serprank-pkg-"), "serprank.zip")
