@@ -3,6 +3,7 @@ import math
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from serprank.operators import trees
@@ -113,3 +114,15 @@ def test_shap_matches_brute_force_shapley(spark):
                     w = math.factorial(size) * math.factorial(len(feats) - size - 1) / math.factorial(len(feats))
                     want += w * (f(set(sub) | {i}) - f(set(sub)))
             assert math.isclose(got[(rid, i)], want, abs_tol=1e-9), (rid, i, got[(rid, i)], want)
+
+
+def test_damaged_ensemble_is_rejected(spark):
+    cols = "tree_id int, node_id int, feature string, threshold double, missing_left boolean, left_child int, right_child int, leaf_value double, split_gain double, cover long"
+    # SMALL with a split that lost its left child and a leaf that lost its value.
+    damaged = [list(r) for r in SMALL]
+    damaged[1][5] = None
+    damaged[8][7] = None
+    nodes = spark.createDataFrame([tuple(r) for r in damaged], cols)
+    rows = spark.createDataFrame([(1, 1, 0.3, 2.0, 1.0)], "srch_id long, prop_id long, a double, b double, c double")
+    with pytest.raises(ValueError, match="incomplete tree ensemble"):
+        trees.score_with_trees(rows, nodes)
