@@ -383,10 +383,19 @@ QUERY_GROUP_SIZES_SQL = "SELECT srch_id, count(DISTINCT prop_id) AS group_size F
 
 
 def sample_rows(df: DataFrame, n: int, seed: int = 42, keys=(Q, P)) -> DataFrame:
-    """A seeded sample of n distinct keys: the n smallest seeded hashes, the same on any layout."""
-    distinct = df.dropDuplicates(list(keys))
-    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
-    return distinct.withColumn("_h", h).orderBy("_h", *keys).limit(n).drop("_h")
+    """A seeded sample of n distinct keys: the n smallest seeded hashes, the same on any layout.
+
+    Keys are drawn first (a top-n over distinct keys, so no task holds more than n
+    of them), then their rows are fetched with a broadcast of those at most n keys.
+    A key listed with different rows keeps its smallest row over all columns, so
+    the sample does not depend on how the table is split.
+    """
+    key_cols = list(keys)
+    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in key_cols])
+    chosen = df.select(*key_cols).distinct().withColumn("_h", h).orderBy("_h", *key_cols).limit(n).drop("_h")
+    rows = df.join(F.broadcast(chosen), key_cols, "left_semi")
+    first = Window.partitionBy(*key_cols).orderBy(*[F.col(c).asc_nulls_first() for c in df.columns])
+    return rows.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r")
 
 
 def seeded_row_sample(spark: SparkSession, folder: str, n: int = 1000, seed: int = 42) -> DataFrame:

@@ -122,3 +122,20 @@ def test_seeded_sample_is_stable(spark, sf001):
     a = sorted(tuple(r) for r in features.seeded_row_sample(spark, sf001).select("srch_id", "prop_id").collect())
     b = sorted(tuple(r) for r in features.seeded_row_sample(spark, sf001).repartition(7).select("srch_id", "prop_id").collect())
     assert len(a) == 1000 and a == b and len(set(a)) == 1000
+
+
+def test_seeded_sample_rows_do_not_depend_on_layout(spark):
+    # Invented rows: key (1, 10) is listed three times with different values.
+    df = spark.createDataFrame(
+        [(1, 10, 3.0), (1, 10, 1.0), (1, 10, None), (2, 20, 5.0), (3, 30, 6.0), (4, 40, 7.0), (4, 40, 7.0)],
+        "srch_id long, prop_id long, x double",
+    )
+
+    def rows(frame):
+        return sorted(tuple(r) for r in features.sample_rows(frame, 10, 42).collect())
+
+    full = rows(df)
+    assert full == rows(df.repartition(5)) == rows(df.orderBy(F.desc("x")).coalesce(1))
+    assert full == [(1, 10, None), (2, 20, 5.0), (3, 30, 6.0), (4, 40, 7.0)]
+    hashed = features.sample_rows(df.dropDuplicates(["srch_id", "prop_id"]), 2, 42)
+    assert hashed.count() == 2
