@@ -91,15 +91,15 @@ def _held_together(n: np.ndarray, bitmaps: np.ndarray) -> Iterator[tuple[int, np
 
 
 def _pairs(tiles: DataFrame, labelled: bool) -> DataFrame:
-    """Candidate pairs (key, a, b) of each tile: a forest, or with labels every pair whose labels differ.
+    """Candidate pairs (tile, a, b) of each tile: a forest, or with labels every pair whose labels differ.
 
-    Input: key, node, n_shingles, bitmap (and label). A tile's rows come one
+    Input: tile, node, n_shingles, bitmap (and label). A tile's rows come one
     after the other; a tile is held in memory as a few numbers a row.
     """
     ship_package(tiles.sparkSession)
 
     def compare(batch: pa.Table) -> Iterator[pa.RecordBatch]:
-        key, n = batch["key"].to_numpy(), batch["n_shingles"].to_numpy()
+        key, n = batch["tile"].to_numpy(), batch["n_shingles"].to_numpy()
         bitmaps = np.frombuffer(b"".join(batch["bitmap"].to_pylist()), np.uint64).reshape(len(n), -1)
         label = np.unique(np.array(batch["label"].to_pylist(), object), return_inverse=True)[1] if labelled else np.arange(len(n))
         edge = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
@@ -122,12 +122,12 @@ def _pairs(tiles: DataFrame, labelled: bool) -> DataFrame:
         a, b = np.concatenate(left), np.concatenate(right)
         if len(a):
             nodes = batch["node"].combine_chunks()
-            yield pa.RecordBatch.from_arrays([pa.array(key[a]), nodes.take(pa.array(a)), nodes.take(pa.array(b))], ["key", "a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(key[a]), nodes.take(pa.array(a)), nodes.take(pa.array(b))], ["tile", "a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
-            key = batch.column("key").to_numpy()
+            key = batch.column("tile").to_numpy()
             # All but the last tile of the batch are complete.
             cut = int(np.searchsorted(key, key[-1])) if len(key) else 0
             if cut:
@@ -137,7 +137,7 @@ def _pairs(tiles: DataFrame, labelled: bool) -> DataFrame:
         if held:
             yield from compare(pa.Table.from_batches(held))
 
-    return tiles.mapInArrow(run, "key long, a binary, b binary")
+    return tiles.mapInArrow(run, "tile long, a binary, b binary")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -180,17 +180,17 @@ def grouped(docs: DataFrame) -> DataFrame:
     signed = stored(append(docs.withColumn("row", F.monotonically_increasing_id()), "n_shingles long, node binary, bitmap binary, tiles array<long>", _signed), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("low_id"))
     nodes = stored(nodes, "nodes")
-    sets = signed.join(nodes.select("row"), "row", "left_semi")
-    tiles = sets.select(F.explode("tiles").alias("key"), "node", "n_shingles", "bitmap")
-    named = stored(_pairs(tiles.repartition("key").sortWithinPartitions("key", "n_shingles"), labelled=False), "pairs")
+    sets = stored(signed.join(nodes.select("row"), "row", "left_semi").select("key", "node", "n_shingles", "bitmap", "tiles"), "sets")
+    tiles = sets.select(F.explode("tiles").alias("tile"), "node", "n_shingles", "bitmap")
+    named = stored(_pairs(tiles.repartition("tile").sortWithinPartitions("tile", "n_shingles"), labelled=False), "pairs")
     keys = sets.select("node", "key")
     verified = _verified(named, docs.select("key", "text"), keys)
     links = verified.where("linked").select("a", "b")
     labels = stored(components(links), "labels")
     # Tiles with a pair that is no link: there the sets on both sides may be linked through other pairs.
-    broken = named.join(verified.where("not linked"), ["a", "b"]).select("key").distinct()
-    again = tiles.join(broken, "key", "left_semi").join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
-    more = _pairs(again.repartition("key").sortWithinPartitions("key", "n_shingles"), labelled=True)
+    broken = named.join(verified.where("not linked"), ["a", "b"]).select("tile").distinct()
+    again = tiles.join(broken, "tile", "left_semi").join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+    more = _pairs(again.repartition("tile").sortWithinPartitions("tile", "n_shingles"), labelled=True)
     more = stored(more.select("a", "b").distinct().join(verified.select("a", "b"), ["a", "b"], "left_anti"), "more-pairs")
     if not more.isEmpty():
         links = links.union(_verified(more, docs.select("key", "text"), keys).where("linked").select("a", "b"))
