@@ -53,38 +53,57 @@ def probe_keys(text: str, length: Column, edits: int = MAX_EDITS) -> Column:
     return F.array_compact(F.array(*keys))
 
 
+def _common_start(x: Column, y: Column) -> Column:
+    """How many characters two strings share at their start, by halving steps."""
+    steps = F.array(*[F.lit(1 << k) for k in range(20, -1, -1)])
+    longest = F.least(F.length(x), F.length(y))
+
+    def step(done: Column, size: Column) -> Column:
+        fits = done + size <= longest
+        return F.when(fits, F.when(F.substring(x, done + 1, size) == F.substring(y, done + 1, size), done + size).otherwise(done)).otherwise(done)
+
+    # Lines above two million characters simply share less.
+    return F.aggregate(steps, F.lit(0), step)
+
+
 def edit_distance(a: Column, b: Column, most: int = MAX_EDITS) -> Column:
     """The edit distance of two strings, or null if it is above ``most``.
 
-    Bit e of row d says whether the first j characters of b can be reached from
-    the first j + e - most characters of a with d edits. One character of b moves
-    a whole row at once: it keeps the diagonals whose characters agree, and takes
-    over those of the row before by a change, an insertion or a removal.
+    One number holds the whole band. Its byte d has a bit for each diagonal: bit e
+    says whether d edits lead from the first j + e - ``most`` characters of a to the first
+    j of b. A character of b moves all of them at once: the diagonals whose
+    characters agree stay, and each edit leads one byte up, on the same diagonal
+    or a neighbour. Equal starts are skipped, and a band without bits stays empty.
     """
     width = 2 * most + 1
-    mask = (1 << width) - 1
-    x, y = F.split(a, ""), F.split(b, "")
-    first = [1 << most]
+    row = (1 << width) - 1
+    every = sum(1 << 8 * d for d in range(most + 1))
+    mask = row * every
+    first = 1 << most
     for _ in range(most):
-        first.append((first[-1] | first[-1] << 1) & mask)
-
-    def step(rows: Column, j: Column) -> Column:
-        same = F.lit(0)
-        for e in range(width):
-            same = same + F.when(F.get(x, j + e - most) == F.get(y, j), 1 << e).otherwise(0)
-        out = [rows[0].bitwiseAND(same)]
-        for d in range(1, most + 1):
-            before = rows[d - 1]
-            moved = before.bitwiseOR(F.shiftright(before, 1)).bitwiseOR(F.shiftleft(out[-1], 1))
-            out.append(rows[d].bitwiseAND(same).bitwiseOR(moved).bitwiseAND(F.lit(mask)))
-        return F.array(*out)
-
-    steps = F.when(F.length(b) > 0, F.sequence(F.lit(0), F.length(b) - 1)).otherwise(F.array().cast("array<int>"))
-    rows = F.aggregate(steps, F.array(*[F.lit(v) for v in first]), step)
-    # The bit where both strings end; none if their lengths differ too much.
-    end = F.get(F.array(*[F.lit(1 << e) for e in range(width)]), F.length(a) - F.length(b) + most)
-    reached = F.array_position(F.transform(rows, lambda row: F.coalesce(row.bitwiseAND(end) > 0, F.lit(False))), True)
-    return F.when(reached > 0, reached - 1)
+        first |= first << 9 & mask
+
+    def moved(pair: Column) -> Column:
+        def step(band: Column, j: Column) -> Column:
+            same = F.lit(0).cast("long")
+            for e in range(width):
+                same = same + F.when(F.get(pair["x"], j + e - most) == F.get(pair["y"], j), every << e).otherwise(0)
+            out = band.bitwiseAND(same).bitwiseOR(F.shiftleft(band, 8)).bitwiseOR(F.shiftleft(band, 7)).bitwiseAND(F.lit(mask))
+            for _ in range(most):
+                out = out.bitwiseOR(F.shiftleft(out, 9).bitwiseAND(F.lit(mask)))
+            return F.when(band == 0, band).otherwise(out)
+
+        return F.aggregate(F.slice(pair["places"], pair["start"] + 1, F.size(pair["places"])), F.lit(first).cast("long"), step)
+
+    # A lambda's argument is computed once, however often its steps use it.
+    places = F.when(F.length(b) > 0, F.sequence(F.lit(0), F.length(b) - 1)).otherwise(F.array().cast("array<int>"))
+    pair = F.struct(F.split(a, "").alias("x"), F.split(b, "").alias("y"), places.alias("places"), _common_start(a, b).alias("start"))
+    band = F.get(F.transform(F.array(pair), moved), 0)
+    # The bit where both strings end, in each byte; none if their lengths differ too much.
+    end = F.get(F.array(*[F.lit(1 << e).cast("long") for e in range(width)]), F.length(a) - F.length(b) + most)
+    reached = F.transform(F.array(band), lambda v: F.array_position(F.array(*[F.coalesce(F.shiftright(v, 8 * d).bitwiseAND(end) > 0, F.lit(False)) for d in range(most + 1)]), True))
+    found = F.get(reached, 0).cast("int")
+    return F.nullif(found, F.lit(0)) - 1
 
 
 def _lines(docs: DataFrame) -> DataFrame:
