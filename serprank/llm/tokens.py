@@ -28,6 +28,9 @@ from serprank.session import scratch_path, ship_package
 SHARD_TOKENS = 1 << 20
 END_ID = 2
 _SLOTS = 1 << 21
+_LETTER = texts.byte_class([(0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A)])
+# Marks that end a word; an apostrophe may not, and a bar may belong to a special token.
+_MARK = texts.byte_class([(0x21, 0x26), (0x28, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7B), (0x7D, 0x7E)])
 
 
 class PieceEncoder:
@@ -36,6 +39,10 @@ class PieceEncoder:
     def __init__(self, path: str, end_id: int):
         self.tokenizer = Tokenizer.from_file(path)
         self.end_id = end_id
+        # Each character of a byte-level token stands for one byte.
+        self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.widths[number] = len(token)
         self._forget()
 
     def _forget(self) -> None:
@@ -45,15 +52,28 @@ class PieceEncoder:
         self.starts, self.lengths, self.ids, self.used = np.zeros(1, np.int64), np.ones(1, np.int64), np.full(1 << 16, self.end_id, np.uint32), 1
 
     def _learn(self, group: texts.Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Encodes pieces and returns their entries."""
-        pieces = [group.data[a:b].tobytes().decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        fresh = np.fromiter((t for ids in found for t in ids), np.uint32, int(lengths.sum()))
+        """Encodes distinct pieces and returns their entries."""
+        data, last = group.data, ends - 1
+        second = data[np.minimum(starts + 1, last)]
+        # A space and a visible character in front, a visible one behind: such pieces can be encoded in one go.
+        plain = (data[starts] == 0x20) & (second > 0x20) & (second < 0x80) & (ends - starts > 1) & (data[last] > 0x20) & (data[last] < 0x80)
+        order = np.concatenate((np.flatnonzero(plain), np.flatnonzero(~plain)))
+        pieces = [data[a:b].tobytes() for a, b in zip(starts[order].tolist(), ends[order].tolist(), strict=True)]
+        many = int(plain.sum())
+        joined = np.array(self.tokenizer.encode(b"".join(pieces[:many]).decode(), add_special_tokens=False).ids, np.uint32)
+        places = np.concatenate(([0], np.cumsum(self.widths[joined])))
+        edges = np.concatenate(([0], np.cumsum(ends[order[:many]] - starts[order[:many]])))
+        cuts = np.searchsorted(places, edges)
+        if (places[cuts] != edges).any():
+            raise ValueError("the tokenizer joins characters across a space; it cannot be used by pieces")
+        rest = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces[many:]], add_special_tokens=False)]
+        lengths = np.concatenate((np.diff(cuts), np.fromiter(map(len, rest), np.int64, len(rest))))
+        fresh = np.concatenate((joined, np.fromiter((t for ids in rest for t in ids), np.uint32)))
         while self.used + len(fresh) > len(self.ids):
             self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
         self.ids[self.used : self.used + len(fresh)] = fresh
-        entries = len(self.starts) + np.arange(len(found))
+        entries = np.empty(len(order), np.int64)
+        entries[order] = len(self.starts) + np.arange(len(order))
         self.starts = np.concatenate((self.starts, self.used + np.cumsum(lengths) - lengths))
         self.lengths = np.concatenate((self.lengths, lengths))
         self.used += len(fresh)
@@ -84,7 +104,7 @@ class PieceEncoder:
 
 
 def _pieces(group: texts.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cuts each text before every space that follows a character which surely is no white space."""
+    """Cuts each text where the tokenizer's own words end for sure: before a space behind a visible character, and before a mark behind a letter."""
     data = group.data
     space = np.flatnonzero(data == 0x20)
     space = space[space >= 3]
@@ -92,7 +112,12 @@ def _pieces(group: texts.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # ASCII, or a character of two or three bytes from blocks without spaces.
     plain = (one > 0x20) & (one < 0x80) | (one >= 0x80) & ((two >= 0xC3) & (two < 0xE0) | (two >= 0x80) & (two < 0xC0) & (three >= 0xE4) & (three < 0xEF))
     full = group.offsets[:-1][np.diff(group.offsets) > 0]
-    starts = np.unique(np.concatenate((full, space[plain])))
+    # Behind a letter or digit, a mark other than an apostrophe starts a piece of its own, too.
+    mark = np.flatnonzero(_MARK[data[1:]] & _LETTER[data[:-1]]) + 1
+    first = np.zeros(len(data), bool)
+    for places in (full, space[plain], mark):
+        first[places] = True
+    starts = np.flatnonzero(first)
     return starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, group.offsets)
 
 
