@@ -20,6 +20,8 @@ from serprank.llm.tables import stored, table
 MAX_EDITS = 2
 # Shorter lines repeat each other only when they are equal: two edits make any short word another.
 LEAST_LENGTH = 20
+# Groups of letters that are common in many languages.
+LETTERS = ("aeiou", "nrst", "dhlm")
 
 
 def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
@@ -112,12 +114,22 @@ def _lines(docs: DataFrame) -> DataFrame:
     return keyed.where(F.col("line").rlike(r"\S")).withColumn("hash", F.xxhash64("line"))
 
 
+def letter_counts(text: str) -> list[Column]:
+    """How many letters of each group a line has. An edit changes a count by one at most, so near repeats have close counts."""
+    return [(F.length(text) - F.length(F.translate(text, letters, ""))).cast("int").alias(f"n{k}") for k, letters in enumerate(LETTERS)]
+
+
 def near_pairs(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """Pairs a, b of hashes whose lines differ by at most ``edits`` edits. Input: hash and line, each line once."""
     sized = lines.withColumn("length", F.length("line")).where(F.col("length") >= LEAST_LENGTH)
-    index = sized.select(F.explode(index_keys("line", F.col("length"), edits)).alias("key"), F.col("hash").alias("a"))
-    probes = sized.select(F.explode(probe_keys("line", F.col("length"), edits)).alias("key"), F.col("hash").alias("b"))
-    met = index.join(probes, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    sized = sized.select("hash", "line", "length", *letter_counts("line"))
+    counts = [f"n{k}" for k in range(len(LETTERS))]
+    index = sized.select(F.explode(index_keys("line", F.col("length"), edits)).alias("key"), F.col("hash").alias("a"), *counts)
+    probes = sized.select(F.explode(probe_keys("line", F.col("length"), edits)).alias("key"), F.col("hash").alias("b"), *[F.col(c).alias(f"{c}_") for c in counts])
+    near = (index.key == probes.key) & (F.col("a") != F.col("b"))
+    for c in counts:
+        near = near & (F.abs(F.col(c) - F.col(f"{c}_")) <= edits)
+    met = index.join(probes, near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     met = stored(met, "line-pairs")
     needed = met.select(F.col("a").alias("hash")).union(met.select("b")).distinct()
     text = stored(lines.select("hash", "line").join(needed, "hash", "left_semi"), "met-lines")
@@ -146,9 +158,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def deduplicated(docs: DataFrame) -> DataFrame:
     """All rows with ``text`` without its repeated lines, and the numbers of the ``removed`` lines, from 0."""
-    removed = repeated_lines(docs).groupBy("key").agg(F.sort_array(F.collect_list("line_no")).alias("removed"))
-    keyed = docs.withColumn("key_", F.xxhash64("doc_id", "text"))
-    joined = keyed.join(removed, F.col("key_") == F.col("key"), "left").drop("key", "key_").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
+    removed = repeated_lines(docs).groupBy(F.col("key").alias("_repeated_key")).agg(F.sort_array(F.collect_list("line_no")).alias("removed"))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    joined = keyed.join(removed, F.col("_key") == F.col("_repeated_key"), "left").drop("_key", "_repeated_key")
+    joined = joined.withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
     # The text's lines in runs between the removed ones.
     lines = F.split("text", "\n")
     edge = F.concat(F.array(F.lit(-1)), F.col("removed"), F.array(F.size(lines)))
