@@ -131,7 +131,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without benchmark passages, with all their columns."""
-    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    found, hits = matched(keyed.select("key", "text"), benchmark)
-    dirty = found.join(hits.select("row").distinct(), "row", "left_semi").select("key").distinct()
-    return keyed.join(dirty, "key", "left_anti").select(*docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    found, hits = matched(docs.select(key.alias("_key"), "text"), benchmark)
+    dirty = found.join(hits.select("row").distinct(), "row", "left_semi").select("_key").distinct()
+    return docs.withColumn("_key", key).join(dirty, "_key", "left_anti").select(*docs.columns)

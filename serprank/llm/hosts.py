@@ -84,7 +84,8 @@ def host_rates(docs: DataFrame) -> DataFrame:
 
     The prior has the mean and spread of the hosts' own rates (method of
     moments, each host weighing by its documents). If the rates spread no more
-    than chance allows, the prior outweighs every host and all get the mean.
+    than chance allows, the prior outweighs every host and all get the mean. It
+    never counts less than one document.
     """
     hosts = docs.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("k"))
     squares = F.sum(F.col("n").cast("double") * F.col("n"))
@@ -97,7 +98,7 @@ def host_rates(docs: DataFrame) -> DataFrame:
     # The share of a document's variance that its host explains, between 0 and 1.
     explained = between - n * mean * mean - (count - 1) * within
     possible = within * (n - squares / n - (count - 1))
-    shared = min(max(explained / possible if possible > 0 else 0.0, 1e-6), 1 - 1e-6)
+    shared = min(max(explained / possible if possible > 0 else 0.0, 1e-6), 0.5)
     strength = 1 / shared - 1
     return hosts.withColumn("rate", (F.col("k") + mean * strength) / (F.col("n") + strength))
 

@@ -213,4 +213,5 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     found = grouped(docs)
     alone = F.when(F.col("node").isNull(), F.col("key"))
     kept = found.groupBy("component_id", alone.alias("alone")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("low")).select("low.key")
-    return docs.withColumn("key", F.xxhash64("doc_id", "text")).join(kept, "key", "left_semi").dropDuplicates(["key"]).select(*docs.columns)
+    kept = kept.withColumnRenamed("key", "_key")
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)

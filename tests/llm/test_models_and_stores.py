@@ -82,9 +82,9 @@ def test_compression_tells_good_from_bad(spark):
 def test_factorization_machine_learns_a_pair_of_words():
     # Each of two words is harmless alone and toxic with the other.
     rng = np.random.default_rng(0)
-    first, second = rng.random((2, 3000)) < 0.5
+    first, second = rng.integers(0, 2, (2, 3000)).tolist()
     terms = [np.array([1] * a + [2] * b + [3 + k % 50]) for k, (a, b) in enumerate(zip(first, second, strict=True))]
-    y = (first & second).astype(np.int64)
+    y = np.array(first) * np.array(second)
     model = toxicity.fit(terms, y, epochs=60)
     bare = [model.odds(np.zeros(len(t), np.int64), model.rank[t], 1)[0] for t in (np.array([1]), np.array([2]), np.array([1, 2]))]
     assert bare[0] < 0 and bare[1] < 0 and bare[2] > 0

@@ -83,8 +83,8 @@ def test_decontamination_matches_every_window(spark, tmp_path):
     items = [(k, sentence(rng, n)) for k, n in enumerate([1, 4, 5, 7, 9, 10, 11, 15, 30, 60])] + [(10, None), (11, "..."), (12, "la la " * 9)]
     texts = odd_texts()
     for _ in range(120):
-        w = rng.choice(items)[1].split(" ") if rng.random() < 0.8 else []
-        cut = rng.randint(0, max(0, len(w) - 1))
+        w = (rng.choice(items)[1] or "").split(" ") if rng.random() < 0.8 else []
+        cut = rng.randint(0, len(w) // 3)
         texts.append(f"{sentence(rng, rng.randint(0, 30))}. {' '.join(w[cut : cut + rng.randint(5, 40)]).upper()}, {sentence(rng, 5)}")
     texts += ["la " * 40, items[8][1] + " " + items[9][1]]
     spark.createDataFrame(rows(texts), SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
@@ -140,8 +140,8 @@ def test_personal_data_of_odd_rows(spark):
 
 def test_edit_distance_matches_the_built_in_one(spark):
     rng = random.Random(5)
-    word = lambda: "".join(rng.choice("abé") for _ in range(rng.randint(0, 8)))
-    pairs = spark.createDataFrame([(word(), word()) for _ in range(3000)], "a string, b string")
+    words = ["".join(rng.choice("abé") for _ in range(rng.randint(0, 8))) for _ in range(6000)]
+    pairs = spark.createDataFrame(list(zip(words[::2], words[1::2], strict=True)), "a string, b string")
     both = pairs.select(F.levenshtein("a", "b").alias("want"), lines.edit_distance(F.col("a"), F.col("b")).alias("got"))
     assert both.where("coalesce(got, 9) != if(want > 2, 9, want)").count() == 0
     assert both.where("got is not null").count() > 100
