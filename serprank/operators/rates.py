@@ -165,15 +165,14 @@ def search_share(df: DataFrame, flag: str = "random_bool", query: str = "srch_id
 
 
 def list_sizes(df: DataFrame, query: str = "srch_id", item: str = "prop_id", mode: str = "random_bool") -> DataFrame:
-    """Per search: number of distinct items and the display mode."""
-    return df.select(query, item, mode).distinct().groupBy(query).agg(
-        F.count(F.lit(1)).alias("list_size"), F.max(mode).alias(mode)
-    )
+    """Per search: number of distinct items and the display mode, the largest where it varies."""
+    items = df.groupBy(query, item).agg(F.max(mode).alias(mode))
+    return items.groupBy(query).agg(F.count(item).alias("list_size"), F.max(mode).alias(mode))
 
 
 def list_size_distribution(df: DataFrame, query: str = "srch_id", item: str = "prop_id", mode: str = "random_bool") -> DataFrame:
-    sizes = df.select(query, item, mode).distinct().groupBy(query, mode).agg(F.count(F.lit(1)).alias("list_size"))
-    return sizes.groupBy(mode, "list_size").agg(F.count(F.lit(1)).alias("searches"))
+    """Searches per display mode and number of distinct items. Repeated rows change nothing."""
+    return list_sizes(df, query, item, mode).groupBy(mode, "list_size").agg(F.count(F.lit(1)).alias("searches"))
 
 
 def clicks_per_booked_search(df: DataFrame, query: str = "srch_id") -> DataFrame:

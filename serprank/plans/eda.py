@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from serprank.functions.calendar import midstay_date, parse_time
 from serprank.functions.competitors import any_known
 from serprank.operators import rates
-from serprank.plans.common import CLEAN_LABELLED_SQL, CLEAN_UNLABELLED_SQL, labelled, unlabelled
+from serprank.plans.common import CLEAN_LABELLED_SQL, CLEAN_UNLABELLED_SQL, labelled, labelled_raw, unlabelled
 
 _COMP_KNOWN = " + ".join(f"(comp{i}_rate IS NOT NULL AND comp{i}_inv IS NOT NULL)::INT" for i in range(1, 9))
 _COMP_BETTER = " + ".join(
@@ -191,11 +191,11 @@ FROM l GROUP BY prop_id"""
 
 def list_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Searches per number of distinct properties shown, per display mode."""
-    return rates.list_size_distribution(labelled(spark, folder))
+    return rates.list_size_distribution(labelled_raw(spark, folder))
 
 
 LIST_SIZE_DISTRIBUTION_SQL = """WITH s AS (
-  SELECT random_bool, srch_id, count(DISTINCT prop_id) AS list_size FROM search_log GROUP BY ALL)
+  SELECT srch_id, max(random_bool) AS random_bool, count(DISTINCT prop_id) AS list_size FROM search_log GROUP BY srch_id)
 SELECT random_bool, list_size, count(*) AS searches FROM s GROUP BY ALL"""
 
 
@@ -273,8 +273,6 @@ FROM p JOIN k USING (visitor_location_country_id, prop_id) GROUP BY ALL"""
 
 def historical_price_base_check(spark: SparkSession, folder: str) -> DataFrame:
     """Price beside e, 2 and 10 raised to the historical log price, for rows with a known history."""
-    from serprank.plans.common import labelled_raw
-
     df = labelled_raw(spark, folder).where(F.col("prop_log_historical_price") > 0)
     x = F.col("prop_log_historical_price")
     return df.select(

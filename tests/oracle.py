@@ -29,7 +29,7 @@ def _normalise(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def _sort(pdf: pd.DataFrame) -> pd.DataFrame:
     def key(v):
-        if v is None or (isinstance(v, float) and math.isnan(v)):
+        if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
             return (0, "")
         if isinstance(v, float):
             return (1, round(v, 6))
