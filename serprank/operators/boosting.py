@@ -1,34 +1,25 @@
-"""Boosted trees for ranking on MLlib: LambdaMART rounds and a three-class pointwise model.
+"""One LambdaMART round on MLlib trees (Burges, 2010).
 
-LambdaMART (Burges, 2010): each round computes LambdaRank gradients and weights
-inside every query (``lambdarank``), fits an MLlib regression tree to
-gradient / weight with the weights as instance weights, replaces each leaf by the
-Newton step sum(gradient) / (sum(weight) + l2) times the learning rate, and adds
-the tree to every row's score. Trees are kept in the same node-table form as
-stored ensembles, so scoring, importance and Shapley values work on both.
+A round computes LambdaRank gradients and weights inside every query
+(``lambdarank``), fits an MLlib regression tree to gradient / weight with the
+weights as instance weights, replaces each leaf by the Newton step
+sum(gradient) / (sum(weight) + l2) times the learning rate, and adds the tree to
+every row's score. ``training`` trains whole models.
 
 MLlib trees reject missing values, so features are filled with a sentinel
-below every real value; a missing value therefore always goes left, which the
-node table records as ``missing_left``.
+below every real value; a missing value therefore always goes left.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from serprank.operators import lambdarank, metrics, trees
-from serprank.sources.logs import TREE_NODES_SCHEMA
-from serprank.session import checkpoint
+from serprank.operators import lambdarank, trees
 
 MISSING = -1.0e12
 
@@ -63,88 +54,23 @@ def tree_rows(java_root, features: Sequence[str], tree_id: int) -> list[tuple]:
     return rows
 
 
-@dataclass
-class Ensemble:
-    """A growing tree ensemble kept as node-table rows, with its training history."""
-
-    features: list[str]
-    nodes: list[tuple] = field(default_factory=list)
-    history: list[dict] = field(default_factory=list)
-
-    @property
-    def rounds(self) -> int:
-        return len({r[0] for r in self.nodes})
-
-    def node_table(self, spark: SparkSession, rounds: int | None = None) -> DataFrame:
-        keep = [r for r in self.nodes if rounds is None or r[0] < rounds]
-        return spark.createDataFrame(keep, TREE_NODES_SCHEMA)
-
-    def trees(self, rounds: int | None = None) -> dict:
-        out: dict[int, dict[int, trees.Node]] = {}
-        for r in self.nodes:
-            if rounds is not None and r[0] >= rounds:
-                continue
-            n = trees.Node(r[0], r[1], r[2], r[3], r[4], r[5], r[6], r[7], r[8], r[9])
-            out.setdefault(n.tree_id, {})[n.node_id] = n
-        return out
-
-    def save(self, spark: SparkSession, path: str) -> str:
-        """Writes the model after its last round into a new ``round-NNNNN`` folder under ``path``.
-
-        Earlier rounds' folders stay untouched, so a run stopped while saving
-        still finds the previous complete round.
-        """
-        target = f"{path.rstrip('/')}/round-{self.rounds:05d}"
-        meta = json.dumps({"features": self.features, "history": self.history})
-        self.node_table(spark).write.mode("errorifexists").parquet(f"{target}/nodes")
-        spark.createDataFrame([(meta,)], "meta string").write.mode("errorifexists").json(f"{target}/meta")
-        return target
-
-    @staticmethod
-    def latest(spark: SparkSession, path: str) -> str | None:
-        """The newest complete round folder under ``path``, if any."""
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return None
-        done = []
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            if name.startswith("round-") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "meta/_SUCCESS")):
-                done.append(name)
-        return f"{path.rstrip('/')}/{max(done)}" if done else None
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Ensemble:
-        """Loads a model folder written by ``save`` (or the newest round under a parent folder)."""
-        folder = path if path.rstrip("/").split("/")[-1].startswith("round-") else cls.latest(spark, path)
-        meta = json.loads(spark.read.json(f"{folder}/meta").first()["meta"])
-        rows = [tuple(r) for r in spark.read.schema(TREE_NODES_SCHEMA).parquet(f"{folder}/nodes").orderBy("tree_id", "node_id").collect()]
-        return cls(meta["features"], rows, meta["history"])
-
-
-def _score(ens: Ensemble, rounds: int | None = None):
-    return trees.score_expression(ens.trees(rounds)) if ens.nodes else F.lit(0.0)
-
-
-def boost_round(rows: DataFrame, ens: Ensemble, round_id: int, query: str, item: str, label: str,
+def boost_round(rows: DataFrame, features: Sequence[str], query: str, item: str, label: str,
                 learning_rate: float = 0.1, depth: int = 6, min_leaf: int = 60, l2: float = 0.001,
                 gains=lambdarank.DEFAULT_GAINS, truncation: int = 11, max_bins: int = 64) -> DataFrame:
     """One LambdaMART round: gradients under the current ``score``, a weighted tree, Newton leaves.
 
-    Appends the tree to ``ens`` and returns the rows with gradient, weight, leaf and updated score.
+    Returns the rows with gradient, weight, leaf and updated score.
     """
     grads = lambdarank.lambda_gradients(rows, query, item, label, "score", gains, truncation)
     with_g = rows.join(grads, [query, item], "inner")
-    fit_rows = assemble(with_g.where(F.col("weight") > 0), ens.features).withColumn(
+    fit_rows = assemble(with_g.where(F.col("weight") > 0), features).withColumn(
         "_target", F.col("gradient") / F.col("weight")
     )
     model = DecisionTreeRegressor(
         featuresCol="features", labelCol="_target", weightCol="weight", maxDepth=depth, minInstancesPerNode=min_leaf,
         maxBins=max_bins, seed=42,
     ).fit(fit_rows)
-    shape = tree_rows(model._java_obj.rootNode(), ens.features, round_id)
+    shape = tree_rows(model._java_obj.rootNode(), features, 0)
     shape_tree = {}
     for r in shape:
         n = trees.Node(*r)
@@ -165,111 +91,5 @@ def boost_round(rows: DataFrame, ens: Ensemble, round_id: int, query: str, item:
             r[9] = cover.get(nid, 0)
         else:
             r[9] = by_id[r[5]][9] + by_id[r[6]][9]
-    ens.nodes.extend(tuple(by_id[n]) for n in sorted(by_id))
-    tree_now = ens.trees()[round_id]
+    tree_now = {nid: trees.Node(*row) for nid, row in by_id.items()}
     return assigned.withColumn("score", F.col("score") + trees.tree_expression(tree_now))
-
-
-def mean_ndcg(rows: DataFrame, query: str, item: str, rel: str, k: int = 5) -> float | None:
-    per = metrics.ndcg_per_query(rows, query, item, rel, "score", k)
-    return per.agg(F.avg(f"ndcg{k}")).first()[0]
-
-
-def fit_lambdamart(train: DataFrame, valid: DataFrame | None, features: Sequence[str], rounds: int = 10,
-                   query: str = "srch_id", item: str = "prop_id", label: str = "label", relevance: str = "relevance",
-                   patience: int = 350, resume: str | None = None, save_to: str | None = None, **params) -> tuple[Ensemble, int]:
-    """Trains up to ``rounds`` trees, recording NDCG@5 on train and validation after every round.
-
-    Stops after ``patience`` rounds without a validation gain and returns the
-    ensemble with the best round. With ``resume`` pointing at a saved model,
-    training continues after its last saved round; with ``save_to`` the model is
-    saved after every round, so a stopped run resumes without losing rounds.
-    """
-    spark = train.sparkSession
-    ens = Ensemble.load(spark, resume) if resume and Ensemble.latest(spark, resume) else Ensemble(list(features))
-    cols = [query, item, label, relevance, *features]
-    tr = checkpoint(train.select(*cols).withColumn("score", _score(ens)))
-    va = checkpoint(valid.select(*cols).withColumn("score", _score(ens))) if valid is not None else None
-    best_round, best_value, since = ens.rounds, None, 0
-    for h in ens.history:
-        if h.get("valid_ndcg5") is not None and (best_value is None or h["valid_ndcg5"] > best_value):
-            best_value, best_round = h["valid_ndcg5"], h["round"] + 1
-    for r in range(ens.rounds, rounds):
-        updated = boost_round(tr, ens, r, query, item, label, **params)
-        tr = checkpoint(updated.select(*cols, "score"))
-        entry = {"round": r, "train_ndcg5": mean_ndcg(tr, query, item, relevance)}
-        if va is not None:
-            va = checkpoint(va.withColumn("score", F.col("score") + trees.tree_expression(ens.trees()[r])))
-            entry["valid_ndcg5"] = mean_ndcg(va, query, item, relevance)
-            if best_value is None or (entry["valid_ndcg5"] is not None and entry["valid_ndcg5"] > best_value):
-                best_value, best_round, since = entry["valid_ndcg5"], r + 1, 0
-            else:
-                since += 1
-        else:
-            best_round = r + 1
-        ens.history.append(entry)
-        if save_to:
-            ens.save(spark, save_to)
-        if va is not None and since >= patience:
-            break
-    return ens, best_round
-
-
-def history_frame(spark: SparkSession, ens: Ensemble) -> DataFrame:
-    schema = T.StructType([T.StructField("round", T.IntegerType()), T.StructField("train_ndcg5", T.DoubleType()),
-                           T.StructField("valid_ndcg5", T.DoubleType())])
-    return spark.createDataFrame([(h["round"], h.get("train_ndcg5"), h.get("valid_ndcg5")) for h in ens.history], schema)
-
-
-# ---------------------------------------------------------------- pointwise model
-
-
-@dataclass
-class PointwiseModel:
-    """P(click or booking) and P(booking | click or booking), combined into three class probabilities."""
-
-    features: list[str]
-    engaged: object
-    booked: object
-
-    def class_probabilities(self, df: DataFrame) -> DataFrame:
-        vec = assemble(df, self.features)
-        p1 = self.engaged.transform(vec).withColumn("_pe", vector_to_array("probability")[1]).drop("probability", "rawPrediction", "prediction")
-        p2 = self.booked.transform(p1).withColumn("_pb", vector_to_array("probability")[1]).drop("probability", "rawPrediction", "prediction", "features")
-        return p2.withColumns(
-            {
-                "prob_none": F.lit(1.0) - F.col("_pe"),
-                "prob_click": F.col("_pe") * (F.lit(1.0) - F.col("_pb")),
-                "prob_book": F.col("_pe") * F.col("_pb"),
-            }
-        ).drop("_pe", "_pb")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Writes both classifiers and the feature list under a new folder ``path``."""
-        self.engaged.write().save(f"{path}/engaged")
-        self.booked.write().save(f"{path}/booked")
-        spark.createDataFrame([(json.dumps(self.features),)], "features string").write.mode("errorifexists").json(f"{path}/features")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> PointwiseModel:
-        from pyspark.ml.classification import GBTClassificationModel
-
-        feats = json.loads(spark.read.json(f"{path}/features").first()["features"])
-        return cls(feats, GBTClassificationModel.load(f"{path}/engaged"), GBTClassificationModel.load(f"{path}/booked"))
-
-
-def fit_pointwise(train: DataFrame, features: Sequence[str], label: str = "target_cls", valid_flag: str | None = None,
-                  max_iter: int = 20, depth: int = 6, min_leaf: int = 20, max_bins: int = 64, seed: int = 123) -> PointwiseModel:
-    """Three-class boosted trees as two MLlib GBT classifiers; ``valid_flag`` marks rows used for early stopping."""
-    vec = assemble(train, features)
-
-    def gbt(lbl: str):
-        args = dict(featuresCol="features", labelCol=lbl, maxIter=max_iter, maxDepth=depth, minInstancesPerNode=min_leaf,
-                    maxBins=max_bins, seed=seed, stepSize=0.1)
-        if valid_flag:
-            args["validationIndicatorCol"] = valid_flag
-        return GBTClassifier(**args)
-
-    engaged = gbt("_y1").fit(vec.withColumn("_y1", (F.col(label) >= 1).cast("double")))
-    booked = gbt("_y2").fit(vec.where(F.col(label) >= 1).withColumn("_y2", (F.col(label) == 2).cast("double")))
-    return PointwiseModel(list(features), engaged, booked)
