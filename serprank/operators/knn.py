@@ -40,14 +40,14 @@ def _collapse(df: DataFrame, key: str, cols: Sequence[str], keep: int) -> DataFr
 
 
 def knn_join(queries: DataFrame, data: DataFrame, key: str, cols: Sequence[str], k: int = 5, exclude_self: bool = True,
-             radius: float = 0.5, max_rounds: int = 30) -> DataFrame:
+             slack: float = 1.0) -> DataFrame:
     """The k nearest data rows of every query row by Euclidean distance over ``cols``.
 
     Returns (key, rank, neighbour_id, distance), ranks 1..k ordered by distance
     and then by lower neighbour id; with ``exclude_self`` a row is never its own
-    neighbour. Fewer rows when fewer data rows exist. ``max_rounds`` bounds the
-    radius doublings; with a small bound the answer for still unresolved
-    queries is the best found so far (an approximate search).
+    neighbour. Fewer rows when fewer data rows exist. With ``slack`` above
+    1 a query is already answered when its k-th candidate lies within ``slack``
+    times the searched radius, which may miss a few neighbours between the two.
     """
     need = k + 1 if exclude_self else k
     dims = len(cols)
@@ -57,8 +57,9 @@ def knn_join(queries: DataFrame, data: DataFrame, key: str, cols: Sequence[str],
     offset_array = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
     pending = query_v
     found = []
-    r = radius
-    for round_no in range(max_rounds):
+    # Cells shrink as the data grow, so that a query meets about as many candidates at every size.
+    r = 0.5 * (2500 / max(data_v.count(), 1)) ** (1 / dims)
+    while True:
         cell_q = [F.floor(F.col(c) / r).cast("long").alias(f"_c{i}") for i, c in enumerate(cols)]
         q = pending.select(F.struct(*cols).alias("q"), *cell_q)
         home = data_v.select(F.struct(*cols, "_ids").alias("d"), *[F.floor(F.col(c) / r).cast("long").alias(f"_h{i}") for i, c in enumerate(cols)])
@@ -73,8 +74,7 @@ def knn_join(queries: DataFrame, data: DataFrame, key: str, cols: Sequence[str],
             F.array_sort(F.collect_list(F.struct("dist", "nid"))).alias("_list"), F.max("dist").alias("_far"), F.count(F.lit(1)).alias("_cnt")
         )
         lists = checkpoint(lists)
-        covered = round_no == max_rounds - 1
-        done = lists.where((F.col("_cnt") >= need) & (F.col("_far") <= r)) if not covered else lists
+        done = lists.where((F.col("_cnt") >= need) & (F.col("_far") <= slack * r))
         found.append(done)
         resolved = done.select("q")
         remaining = pending.select(F.struct(*cols).alias("q")).join(resolved, "q", "left_anti")

@@ -1,4 +1,4 @@
-"""Property neighbours: exact and bounded-radius kNN joins, neighbour regression and its grid search."""
+"""Property neighbours: exact and approximate kNN joins, neighbour regression and its grid search."""
 
 from __future__ import annotations
 
@@ -31,10 +31,10 @@ def exact_knn_join(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return knn_join(vecs, vecs, "prop_id", ATTRIBUTES, k=k, exclude_self=True)
 
 
-def approx_knn_join(spark: SparkSession, folder: str, k: int = 5, rounds: int = 3) -> DataFrame:
-    """Five near properties of every property with a bounded search radius, for very large inputs."""
+def approx_knn_join(spark: SparkSession, folder: str, k: int = 5, slack: float = 1.5) -> DataFrame:
+    """Five near properties of every property from fewer search rounds, for very large inputs."""
     vecs = property_vectors(logs.search_log(spark, folder))
-    return knn_join(vecs, vecs, "prop_id", ATTRIBUTES, k=k, exclude_self=True, radius=0.5, max_rounds=rounds)
+    return knn_join(vecs, vecs, "prop_id", ATTRIBUTES, k=k, exclude_self=True, slack=slack)
 
 
 def booking_rates(search_log: DataFrame) -> DataFrame:
