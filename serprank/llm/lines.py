@@ -20,8 +20,8 @@ from serprank.llm.tables import stored, table
 MAX_EDITS = 2
 # Shorter lines repeat each other only when they are equal: two edits make any short word another.
 LEAST_LENGTH = 20
-# Groups of letters that are common in many languages.
-LETTERS = ("aeiou", "nrst", "dhlm")
+# Letters that are common in many languages, one for every five bits of a number.
+LETTERS = "etaoinsrhldu"
 
 
 def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
@@ -114,21 +114,31 @@ def _lines(docs: DataFrame) -> DataFrame:
     return keyed.where(F.col("line").rlike(r"\S")).withColumn("hash", F.xxhash64("line"))
 
 
-def letter_counts(text: str) -> list[Column]:
-    """How many letters of each group a line has. An edit changes a count by one at most, so near repeats have close counts."""
-    return [(F.length(text) - F.length(F.translate(text, letters, ""))).cast("int").alias(f"n{k}") for k, letters in enumerate(LETTERS)]
+def letter_counts(text: str) -> Column:
+    """How often a line has each of the letters, modulo 32, packed in one number."""
+    packed = F.lit(0).cast("long")
+    for k, letter in enumerate(LETTERS):
+        count = F.length(text) - F.length(F.replace(F.col(text), F.lit(letter), F.lit("")))
+        packed = packed.bitwiseOR(F.shiftleft(count.cast("long").bitwiseAND(F.lit(31)), 5 * k))
+    return packed
+
+
+def close_counts(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
+    """Whether two lines' letter counts allow for so few edits: an edit adds one letter at most, and removes one at most."""
+    more, fewer = F.lit(0), F.lit(0)
+    for k in range(len(LETTERS)):
+        apart = (F.shiftright(a, 5 * k) - F.shiftright(b, 5 * k) + 16).bitwiseAND(F.lit(31)) - 16
+        more, fewer = more + F.greatest(apart, F.lit(0)), fewer + F.greatest(-apart, F.lit(0))
+    return (more <= edits) & (fewer <= edits)
 
 
 def near_pairs(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """Pairs a, b of hashes whose lines differ by at most ``edits`` edits. Input: hash and line, each line once."""
     sized = lines.withColumn("length", F.length("line")).where(F.col("length") >= LEAST_LENGTH)
-    sized = sized.select("hash", "line", "length", *letter_counts("line"))
-    counts = [f"n{k}" for k in range(len(LETTERS))]
-    index = sized.select(F.explode(index_keys("line", F.col("length"), edits)).alias("key"), F.col("hash").alias("a"), *counts)
-    probes = sized.select(F.explode(probe_keys("line", F.col("length"), edits)).alias("key"), F.col("hash").alias("b"), *[F.col(c).alias(f"{c}_") for c in counts])
-    near = (index.key == probes.key) & (F.col("a") != F.col("b"))
-    for c in counts:
-        near = near & (F.abs(F.col(c) - F.col(f"{c}_")) <= edits)
+    sized = sized.select("hash", "line", "length", letter_counts("line").alias("letters"))
+    index = sized.select(F.explode(index_keys("line", F.col("length"), edits)).alias("key"), F.col("hash").alias("a"), F.col("letters").alias("x"))
+    probes = sized.select(F.explode(probe_keys("line", F.col("length"), edits)).alias("key"), F.col("hash").alias("b"), F.col("letters").alias("y"))
+    near = (index.key == probes.key) & (F.col("a") != F.col("b")) & close_counts(F.col("x"), F.col("y"), edits)
     met = index.join(probes, near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     met = stored(met, "line-pairs")
     needed = met.select(F.col("a").alias("hash")).union(met.select("b")).distinct()
