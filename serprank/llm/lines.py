@@ -11,7 +11,7 @@ one number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from serprank.llm.components import components
@@ -43,7 +43,7 @@ def probe_keys(text: str, length: Column, edits: int = MAX_EDITS) -> Column:
     """The keys under which a line looks for lines of its own length or up to ``edits`` shorter.
 
     The first unchanged segment number k has at most k edits before it and at
-    most ``edits`` - k behind it, which leaves few places for it.
+    most ``edits`` - k behind it, which leaves few places for it. Places before the line's start are null.
     """
     keys = []
     for less in range(edits + 1):
@@ -52,7 +52,7 @@ def probe_keys(text: str, length: Column, edits: int = MAX_EDITS) -> Column:
             start, size = _segment(other, k, edits + 1)
             for shift in range(max(-k, less - (edits - k)), min(k, less + (edits - k)) + 1):
                 keys.append(F.when(start + shift >= 0, _key(text, k, other, start + shift, size)))
-    return F.array_compact(F.array(*keys))
+    return F.array(*keys)
 
 
 def _common_start(x: Column, y: Column) -> Column:
@@ -132,17 +132,34 @@ def close_counts(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
     return (more <= edits) & (fewer <= edits)
 
 
-def near_pairs(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Pairs a, b of hashes whose lines differ by at most ``edits`` edits. Input: hash and line, each line once."""
-    sized = lines.withColumn("length", F.length("line")).where(F.col("length") >= LEAST_LENGTH)
-    sized = sized.select("hash", "line", "length", letter_counts("line").alias("letters"))
-    index = sized.select(F.explode(index_keys("line", F.col("length"), edits)).alias("key"), F.col("hash").alias("a"), F.col("letters").alias("x"))
-    probes = sized.select(F.explode(probe_keys("line", F.col("length"), edits)).alias("key"), F.col("hash").alias("b"), F.col("letters").alias("y"))
-    near = (index.key == probes.key) & (F.col("a") != F.col("b")) & close_counts(F.col("x"), F.col("y"), edits)
-    met = index.join(probes, near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    met = stored(met, "line-pairs")
-    needed = met.select(F.col("a").alias("hash")).union(met.select("b")).distinct()
-    text = stored(lines.select("hash", "line").join(needed, "hash", "left_semi"), "met-lines")
+def with_search_keys(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """Adds ``keys``: index (keys under which a line is found) and probes (keys under which it looks). Null for short lines."""
+    length = F.col("_length")
+    keys = F.struct(index_keys("line", length, edits).alias("index"), probe_keys("line", length, edits).alias("probes"))
+    # The length is a column of its own since every key uses it.
+    return lines.withColumn("_length", F.length("line")).withColumn("keys", F.when(length >= LEAST_LENGTH, keys)).drop("_length")
+
+
+def near_pairs(keys: DataFrame, lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """Pairs a, b of hashes whose lines differ by at most ``edits`` edits.
+
+    Input: hash and keys (``with_search_keys``) of each line once, and a table with hash and line, where lines may repeat.
+    """
+    index = keys.select("hash", F.explode("keys.index").alias("key"), F.lit(True).alias("indexed"))
+    probes = keys.select("hash", F.explode("keys.probes").alias("key"), F.lit(False).alias("indexed"))
+    # Most lines meet no other one, so texts are looked at only for those that do.
+    same_key = Window.partitionBy("key")
+    places = index.union(probes).where("key is not null")
+    places = places.withColumn("low", F.min("hash").over(same_key)).withColumn("high", F.max("hash").over(same_key))
+    shared = stored(places.where("low != high").select("hash", "key", "indexed"), "shared-keys")
+    text = lines.select("hash", "line").join(shared.select("hash").distinct(), "hash", "left_semi").dropDuplicates(["hash"])
+    text = stored(text.withColumn("letters", letter_counts("line")), "met-lines")
+    shared = shared.join(text.select("hash", "letters"), "hash")
+    found = shared.where("indexed").select("key", F.col("hash").alias("a"), F.col("letters").alias("x"))
+    seeking = shared.where("not indexed").select("key", F.col("hash").alias("b"), F.col("letters").alias("y"))
+    met = found.join(seeking, "key").where((F.col("a") != F.col("b")) & close_counts(F.col("x"), F.col("y"), edits))
+    met = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    text = text.select("hash", "line")
     both = met.join(text.toDF("a", "x"), "a").join(text.toDF("b", "y"), "b")
     return both.where(edit_distance(F.col("x"), F.col("y"), edits).isNotNull()).select("a", "b")
 
@@ -156,8 +173,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = _lines(docs)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "line_no")
-    distinct = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.min("line").alias("line")), "distinct-lines")
-    labels = components(near_pairs(distinct.select("hash", "line")))
+    # Keys take less room than lines, so only they are moved and kept.
+    keyed = with_search_keys(lines).select("hash", place.alias("place"), "keys")
+    distinct = stored(keyed.groupBy("hash").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.first("keys").alias("keys")), "distinct-lines")
+    labels = components(near_pairs(distinct.select("hash", "keys"), lines))
     groups = distinct.select("hash", "first", "n").join(labels, F.col("hash") == F.col("node"), "left").where("n > 1 or component is not null")
     groups = groups.select("hash", "first", F.coalesce("component", "hash").alias("component"))
     firsts = groups.groupBy("component").agg(F.min("first").alias("first"))

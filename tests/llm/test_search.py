@@ -160,7 +160,7 @@ def test_near_pairs_of_lines_match_all_pairs(spark):
                 new[at] = rng.choice(["", "x", new[at] + "y"])
             found.add("".join(new))
     table = spark.createDataFrame([(x,) for x in sorted(found)], "line string").withColumn("hash", F.xxhash64("line"))
-    got = {tuple(r) for r in lines.near_pairs(table).collect()}
+    got = {tuple(r) for r in lines.near_pairs(lines.with_search_keys(table), table).collect()}
     x, y = table.toDF("x", "a"), table.toDF("y", "b")
     want = {(r.a, r.b) for r in x.join(y, F.expr("a < b and levenshtein(x, y) <= 2 and length(x) >= 20 and length(y) >= 20")).collect()}
     assert got == want and len(want) > 50
