@@ -174,7 +174,8 @@ def grouped(docs: DataFrame) -> DataFrame:
 
     A document without words has no shingles and only its own id. Repeated rows
     are linked. A row without id takes part; its component has the smallest id
-    of the others, or null.
+    of the others, or null. As ids may be missing or repeated, ``component``, the
+    smallest node, tells components apart; it is null without words.
     """
     docs = docs.select("doc_id", "text").withColumn("key", F.xxhash64("doc_id", "text"))
     signed = stored(append(docs.withColumn("row", F.monotonically_increasing_id()), "n_shingles long, node binary, bitmap binary, tiles array<long>", _signed), "signatures")
@@ -197,10 +198,10 @@ def grouped(docs: DataFrame) -> DataFrame:
         labels = stored(components(links), "labels")
     members = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = members.groupBy("component").agg(F.min("low_id").alias("component_id"))
-    members = members.join(lowest, "component").select("node", "component_id")
+    members = members.join(lowest, "component").select("node", "component", "component_id")
     out = signed.select("doc_id", "key", "n_shingles", "node").join(members, "node", "left")
-    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), "key", "node")
+    component_id = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    return out.select("doc_id", "n_shingles", component_id.alias("component_id"), "key", "node", "component")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,6 +213,6 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     """One document of each group, that with the smallest doc_id, with all its columns. Texts without words all stay; repeated rows stay once."""
     found = grouped(docs)
     alone = F.when(F.col("node").isNull(), F.col("key"))
-    kept = found.groupBy("component_id", alone.alias("alone")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("low")).select("low.key")
+    kept = found.groupBy("component", alone.alias("alone")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("low")).select("low.key")
     kept = kept.withColumnRenamed("key", "_key")
     return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)

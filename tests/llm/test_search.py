@@ -59,6 +59,17 @@ def test_near_duplicates_of_odd_tables(spark):
     assert [r.doc_id for r in near_duplicates.distinct_documents(twice).collect()] == [5]
 
 
+def test_different_texts_with_missing_or_equal_ids_all_stay(spark):
+    rng = random.Random(7)
+    texts = [sentence(rng, 40) for _ in range(8)]
+    ids = [None, None, None, 3, 3, 3, 4, None]
+    docs = [(i, t, None, None, None, None, None) for i, t in zip(ids, texts, strict=True)]
+    copies = [(None, texts[0] + "\n", *docs[0][2:]), (9, texts[3] + "\n", *docs[0][2:])]
+    kept = near_duplicates.distinct_documents(spark.createDataFrame(docs + copies, SCHEMA)).collect()
+    assert sorted(r.text.strip() for r in kept) == sorted(texts)
+    assert sorted(r.doc_id or 0 for r in kept) == sorted(i or 0 for i in ids)
+
+
 def benchmark_hits(texts, items):
     windows = {}
     for item, text in items:
