@@ -1,58 +1,81 @@
 """Removes lines that near-repeat an earlier line, with DataFrame functions alone.
 
-Two lines are near repeats when at most two edits (a character more, less or
-changed) lead from one to the other. Of three segments of the one, at least one
-then stands unchanged in the other, shifted by no more than two characters. So
-every distinct line is indexed under its three segments, and every line looks up
-its own substrings of the right length and place. Pairs that meet are verified by
-a banded edit distance that moves all diagonals of the band at once, as bits of
-one number.
+Two lines are near repeats when few edits (a character more, less or changed) lead
+from one to the other: at most two, or a twentieth of the shorter line if that is
+more. A line is cut into units, and some of its segments of units then stand
+unchanged in the other line, at the same distance from its start or end, or nearly
+so. Short lines are cut into characters, long ones into words, since a changed word
+is many edits in one place. Lines that meet under a segment are verified by their
+edit distance; for two edits a band moves all diagonals at once, as bits of one number.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from serprank.llm.components import components
 from serprank.llm.tables import stored, table
 
+# Edits that any line may have, and characters for each edit of a longer line.
 MAX_EDITS = 2
+EDIT_EVERY = 20
 # Shorter lines repeat each other only when they are equal: two edits make any short word another.
 LEAST_LENGTH = 20
-# Letters that are common in many languages, one for every five bits of a number.
+# Letters that are common in many languages, one for every ten bits of two numbers.
 LETTERS = "etaoinsrhldu"
+# Characters of scripts that are written without spaces: each of them ends a word.
+UNSPACED = r"([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ud7ff\uf900-\ufaff])"
+# Each band of lengths begins at this multiple of the one before it.
+BAND = 1.5
+# Lines of fewer words, or fewer characters, are also searched by characters: there, two edits may touch every segment of words.
+FEW_WORDS, FEW_CHARACTERS = 42, 63
+
+
+def _segment_keys(kind: str, units: Column, edits: Callable[[Column], Column]) -> Column:
+    """Keys of a line's segments, as structs of key and ``indexed``.
+
+    Lengths fall into bands, whose least length gives the number of changed units
+    to allow for, t = ``edits``, and the size of t + 1 segments. The first half of them is
+    placed from the line's start, the other from its end. If t units differ, some
+    segment number k is unchanged, with k changes before it and t - k behind it.
+    So a line is found under its own segments (``indexed``), and looks for others also one
+    unit to either side, where a unit more or less may have moved them.
+    """
+    n = F.size(units)
+    top = F.floor(F.log(n) / math.log(BAND)).cast("int")
 
+    def least(band: Column) -> Column:
+        return F.ceil(F.pow(F.lit(BAND), band)).cast("int")
 
-def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of a segment of a line; the later segments take the remainder."""
-    first = F.floor(length * number / parts)
-    return first, F.floor(length * (number + 1) / parts) - first
-
+    # A lambda's argument is computed once, however often its steps use it.
+    def of_band(band: Column) -> Column:
+        t, size = band["t"], band["size"]
 
-def _key(text: str, number: int, length: Column, start: Column, size: Column) -> Column:
-    return F.xxhash64(F.lit(number), length, F.substring(F.col(text), start.cast("int") + 1, size.cast("int")))
+        def of_segment(at: Column) -> Column:
+            def key(shift: Column) -> Column:
+                start = at["start"] + shift
+                value = F.xxhash64(F.lit(kind), band["band"], at["k"], F.slice(units, start + 1, size))
+                return F.struct(F.when((size > 0) & (start >= 0) & (start + size <= n), value).alias("key"), (shift == 0).alias("indexed"))
 
+            return F.transform(F.sequence(-at["reach"], at["reach"]), key)
 
-def index_keys(text: str, length: Column, edits: int = MAX_EDITS) -> Column:
-    """The keys under which a line is found: one for each of its segments."""
-    return F.array(*[_key(text, k, length, *_segment(length, k, edits + 1)) for k in range(edits + 1)])
+        def place(k: Column) -> Column:
+            start = F.when(k <= t - k, k * size).otherwise(n - (t - k + 1) * size)
+            return F.struct(k.alias("k"), start.alias("start"), F.least(k, t - k, F.lit(1)).alias("reach"))
 
+        return F.flatten(F.transform(F.transform(F.sequence(F.lit(0), t), place), of_segment))
 
-def probe_keys(text: str, length: Column, edits: int = MAX_EDITS) -> Column:
-    """The keys under which a line looks for lines of its own length or up to ``edits`` shorter.
+    def sized(band: Column) -> Column:
+        t = edits(least(band))
+        return F.struct(band.alias("band"), t.alias("t"), F.floor(least(band) / (t + 1)).cast("int").alias("size"))
 
-    The first unchanged segment number k has at most k edits before it and at
-    most ``edits`` - k behind it, which leaves few places for it. Places before the line's start are null.
-    """
-    keys = []
-    for less in range(edits + 1):
-        other = length - less
-        for k in range(edits + 1):
-            start, size = _segment(other, k, edits + 1)
-            for shift in range(max(-k, less - (edits - k)), min(k, less + (edits - k)) + 1):
-                keys.append(F.when(start + shift >= 0, _key(text, k, other, start + shift, size)))
-    return F.array(*keys)
+    # A line at the start of its band may be near one at the end of the band below.
+    bands = F.filter(F.array(top, top - 1), lambda band: (band == top) | (band >= 0) & (n < least(top) + edits(least(band))))
+    return F.flatten(F.transform(F.transform(bands, sized), of_band))
 
 
 def _common_start(x: Column, y: Column) -> Column:
@@ -115,53 +138,107 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def letter_counts(text: str) -> Column:
-    """How often a line has each of the letters, modulo 32, packed in one number."""
-    packed = F.lit(0).cast("long")
+    """How often a line has each of the letters, modulo 1024, packed in two numbers."""
+    packed = [F.lit(0).cast("long"), F.lit(0).cast("long")]
     for k, letter in enumerate(LETTERS):
         count = F.length(text) - F.length(F.replace(F.col(text), F.lit(letter), F.lit("")))
-        packed = packed.bitwiseOR(F.shiftleft(count.cast("long").bitwiseAND(F.lit(31)), 5 * k))
-    return packed
+        packed[k % 2] = packed[k % 2].bitwiseOR(F.shiftleft(count.cast("long").bitwiseAND(F.lit(1023)), 10 * (k // 2)))
+    return F.struct(packed[0].alias("even"), packed[1].alias("odd"))
 
 
-def close_counts(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
+def close_counts(a: Column, b: Column, edits: Column) -> Column:
     """Whether two lines' letter counts allow for so few edits: an edit adds one letter at most, and removes one at most."""
     more, fewer = F.lit(0), F.lit(0)
     for k in range(len(LETTERS)):
-        apart = (F.shiftright(a, 5 * k) - F.shiftright(b, 5 * k) + 16).bitwiseAND(F.lit(31)) - 16
+        x, y = (F.shiftright(v["odd" if k % 2 else "even"], 10 * (k // 2)) for v in (a, b))
+        apart = (x - y + 512).bitwiseAND(F.lit(1023)) - 512
         more, fewer = more + F.greatest(apart, F.lit(0)), fewer + F.greatest(-apart, F.lit(0))
-    return (more <= edits) & (fewer <= edits)
+    # Counts are known modulo 1024, which says nothing about differences of 512 or more.
+    return (edits >= 512) | (more <= edits) & (fewer <= edits)
 
 
-def with_search_keys(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Adds ``keys``: index (keys under which a line is found) and probes (keys under which it looks). Null for short lines."""
-    length = F.col("_length")
-    keys = F.struct(index_keys("line", length, edits).alias("index"), probe_keys("line", length, edits).alias("probes"))
-    # The length is a column of its own since every key uses it.
-    return lines.withColumn("_length", F.length("line")).withColumn("keys", F.when(length >= LEAST_LENGTH, keys)).drop("_length")
+def most_edits(length: Column) -> Column:
+    """How many edits a line of this length may be away from a longer one."""
+    return F.greatest(F.lit(MAX_EDITS), F.floor(length / EDIT_EVERY).cast("int"))
 
 
-def near_pairs(keys: DataFrame, lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Pairs a, b of hashes whose lines differ by at most ``edits`` edits.
+def with_search_keys(lines: DataFrame) -> DataFrame:
+    """Adds ``keys``, under which a line is found and looks for others (``_segment_keys``). Null for short lines."""
+    length, words = F.length("line"), F.col("_words")
+    by_character = _segment_keys("characters", F.col("_characters"), lambda least: F.lit(MAX_EDITS))
+    by_word = _segment_keys("words", words, lambda least: 1 + F.floor(least / 10).cast("int"))
+    none = F.array().cast("array<struct<key: bigint, indexed: boolean>>")
+    few = (F.size(words) < FEW_WORDS) | (length < FEW_CHARACTERS)
+    keys = F.concat(F.when(few, by_character).otherwise(none), F.when(length >= (MAX_EDITS + 1) * EDIT_EVERY, by_word).otherwise(none))
+    # Units are columns of their own since every key uses them.
+    cut = lines.withColumn("_words", F.split(F.regexp_replace("line", UNSPACED, "$1 "), " "))
+    cut = cut.withColumn("_characters", F.when(few, F.split("line", "")))
+    return cut.withColumn("keys", F.when(length >= LEAST_LENGTH, keys)).drop("_words", "_characters")
 
-    Input: hash and keys (``with_search_keys``) of each line once, and a table with hash and line, where lines may repeat.
-    """
-    index = keys.select("hash", F.explode("keys.index").alias("key"), F.lit(True).alias("indexed"))
-    probes = keys.select("hash", F.explode("keys.probes").alias("key"), F.lit(False).alias("indexed"))
+
+def _meetings(keys: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines that share a key with another one (key, hash, indexed, letters, length and ``low``, the key's smallest hash), and their texts."""
+    places = keys.select("hash", F.explode("keys").alias("at")).select("hash", "at.key", "at.indexed").where("key is not null")
     # Most lines meet no other one, so texts are looked at only for those that do.
     same_key = Window.partitionBy("key")
-    places = index.union(probes).where("key is not null")
-    places = places.withColumn("low", F.min("hash").over(same_key)).withColumn("high", F.max("hash").over(same_key))
-    shared = stored(places.where("low != high").select("hash", "key", "indexed"), "shared-keys")
+    places = places.withColumn("low", F.min("hash").over(same_key)).withColumn("high", F.max("hash").over(same_key)).withColumn("found", F.max("indexed").over(same_key))
+    shared = stored(places.where("low != high and found").select("hash", "key", "indexed", "low"), "shared-keys")
     text = lines.select("hash", "line").join(shared.select("hash").distinct(), "hash", "left_semi").dropDuplicates(["hash"])
-    text = stored(text.withColumn("letters", letter_counts("line")), "met-lines")
-    shared = shared.join(text.select("hash", "letters"), "hash")
-    found = shared.where("indexed").select("key", F.col("hash").alias("a"), F.col("letters").alias("x"))
-    seeking = shared.where("not indexed").select("key", F.col("hash").alias("b"), F.col("letters").alias("y"))
-    met = found.join(seeking, "key").where((F.col("a") != F.col("b")) & close_counts(F.col("x"), F.col("y"), edits))
-    met = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    text = stored(text.withColumn("letters", letter_counts("line")).withColumn("length", F.length("line")), "met-lines")
+    return shared.join(text.select("hash", "letters", "length"), "hash"), text
+
+
+def _may_be_near(a: str, b: str) -> Column:
+    """Whether lengths and letter counts of two lines (columns ``a`` and ``b``, structs) allow for a near repeat."""
+    most = most_edits(F.least(f"{a}.length", f"{b}.length"))
+    return (F.abs(F.col(f"{a}.length") - F.col(f"{b}.length")) <= most) & close_counts(F.col(f"{a}.letters"), F.col(f"{b}.letters"), most)
+
+
+def _verified(met: DataFrame, text: DataFrame) -> DataFrame:
+    """The pairs a, b of hashes whose lines are near repeats."""
     text = text.select("hash", "line")
     both = met.join(text.toDF("a", "x"), "a").join(text.toDF("b", "y"), "b")
-    return both.where(edit_distance(F.col("x"), F.col("y"), edits).isNotNull()).select("a", "b")
+    both = both.withColumn("most", most_edits(F.least(F.length("x"), F.length("y"))))
+    near = F.when(F.col("most") == MAX_EDITS, edit_distance(F.col("x"), F.col("y")).isNotNull()).otherwise(F.expr("levenshtein(x, y, most) >= 0"))
+    return both.where(near).select("a", "b")
+
+
+def _met(shared: DataFrame, apart: Column) -> DataFrame:
+    """Pairs a, b of hashes that share a key and may be near, if ``apart`` holds for their rows x and y."""
+    row = F.struct(*[c for c in shared.columns if c != "key"])
+    met = shared.where("indexed").select("key", row.alias("x")).join(shared.select("key", row.alias("y")), "key")
+    met = met.where(apart & _may_be_near("x", "y"))
+    return met.select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct()
+
+
+def near_pairs(keys: DataFrame, lines: DataFrame) -> DataFrame:
+    """All pairs a, b of hashes whose lines are near repeats.
+
+    Input: hash and keys (``with_search_keys``) of each line once, and a table with hash and line, where lines may repeat.
+    """
+    shared, text = _meetings(keys, lines)
+    return _verified(stored(_met(shared, F.expr("x.hash != y.hash")), "line-pairs"), text)
+
+
+def near_groups(keys: DataFrame, lines: DataFrame) -> DataFrame:
+    """Node (hash) and component of all lines that near repeats link, directly or not. Input as for ``near_pairs``.
+
+    Under each key, all lines are first compared with one of them, which holds most
+    large groups together. After that, only lines of different components are compared.
+    """
+    shared, text = _meetings(keys, lines)
+    shared = stored(shared, "meetings")
+    first = text.select(F.col("hash").alias("low"), F.struct("letters", "length").alias("x"))
+    star = shared.where("hash != low").select("low", "hash", F.struct("letters", "length").alias("y")).dropDuplicates(["low", "hash"])
+    star = star.join(first, "low").where(_may_be_near("x", "y")).select(F.col("low").alias("a"), F.col("hash").alias("b"))
+    links = stored(_verified(star, text), "first-links")
+    labels = components(links)
+    shared = shared.drop("low").join(labels.withColumnRenamed("node", "hash"), "hash", "left").withColumn("component", F.coalesce("component", "hash"))
+    same_key = Window.partitionBy("key")
+    shared = shared.withColumn("lowest", F.min("component").over(same_key)).withColumn("highest", F.max("component").over(same_key))
+    shared = stored(shared.where("lowest != highest").drop("lowest", "highest"), "open-keys")
+    more = stored(_met(shared, F.expr("x.component != y.component")), "line-pairs")
+    return components(links.union(_verified(more, text)))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -176,7 +253,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Keys take less room than lines, so only they are moved and kept.
     keyed = with_search_keys(lines).select("hash", place.alias("place"), "keys")
     distinct = stored(keyed.groupBy("hash").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.first("keys").alias("keys")), "distinct-lines")
-    labels = components(near_pairs(distinct.select("hash", "keys"), lines))
+    labels = near_groups(distinct.select("hash", "keys"), lines)
     groups = distinct.select("hash", "first", "n").join(labels, F.col("hash") == F.col("node"), "left").where("n > 1 or component is not null")
     groups = groups.select("hash", "first", F.coalesce("component", "hash").alias("component"))
     firsts = groups.groupBy("component").agg(F.min("first").alias("first"))

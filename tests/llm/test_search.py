@@ -177,6 +177,19 @@ def test_near_pairs_of_lines_match_all_pairs(spark):
     assert got == want and len(want) > 50
 
 
+def test_long_lines_with_changed_words_are_near_repeats(spark):
+    rng, texts = random.Random(8), []
+    for n in (40, 60, 100, 300, 1000):
+        words = sentence(rng, n).split(" ")
+        replaced = ["xxx" if k % 40 == 7 else w for k, w in enumerate(words)]
+        texts += [" ".join(words), " ".join(replaced), " ".join(words[: n // 3] + words[n // 3 + 1 :])]
+    # A text without spaces, made up of random characters.
+    unspaced = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(200))
+    texts += [unspaced, unspaced[:50] + "一二三四五" + unspaced[55:], unspaced[:90] + unspaced[95:]]
+    out = lines.deduplicated(spark.createDataFrame(rows(texts), SCHEMA)).collect()
+    assert {r.doc_id for r in out if r.removed} == {i for i in range(len(texts)) if i % 3}
+
+
 def test_repeated_lines_are_removed(spark):
     long = "This line is long enough to have a near copy."
     texts = [f"{long}\nshort\n\nshort", f"own text\n{long[:-1]}!\n\nshart", None, "", long, f"{long}\n{long}"]
