@@ -1,4 +1,5 @@
-"""Comparisons that need care with chance and with position: paired models, and properties against where they were shown."""
+"""Comparisons that need care with chance and with position: paired models, and properties against where
+they were shown, and logs against each other."""
 
 from __future__ import annotations
 
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from serprank.operators import rates
 from serprank.operators.binomial import binomial_pvalues
+from serprank.operators.drift import distribution_distances
 from serprank.operators.ordered import group_quantiles
-from serprank.plans.common import CLEAN_LABELLED_SQL, labelled, labelled_raw
+from serprank.plans.common import CLEAN_LABELLED_SQL, CLEAN_UNLABELLED_SQL, labelled, labelled_raw, unlabelled
 from serprank.plans.evaluation import NDCG_PER_SEARCH_SQL, RANKER, ndcg_per_search
 from serprank.sources import logs
 
@@ -98,3 +100,31 @@ _BOX_SQL = """SELECT '{c}' AS attribute, min(v) AS min, least(min(v) FILTER (v >
 FROM (SELECT {c} AS v FROM search_log WHERE NOT isnan({c})),
      (SELECT quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS median, quantile_cont({c}, 0.75) AS q75 FROM search_log WHERE NOT isnan({c}))"""
 BOX_PLOT_STATISTICS_SQL = "\nUNION ALL ".join(_BOX_SQL.format(c=c) for c in MONEY)
+
+
+# Ids without an order: their values are compared one by one.
+CODES = ["site_id", "visitor_location_country_id", "prop_country_id", "prop_id", "srch_destination_id"]
+_NOT_COMPARED = ["srch_id", "date_time"]
+NUMBERS = [c for c in logs.UNLABELLED_SCHEMA.names if c not in CODES + _NOT_COMPARED]
+
+
+def train_test_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column of the log to be ranked departs from the labelled log that a model learns from."""
+    found = distribution_distances(labelled(spark, folder), unlabelled(spark, folder), NUMBERS, CODES)
+    return found.withColumnsRenamed({"a_missing": "labelled_missing", "b_missing": "unlabelled_missing"})
+
+
+def _drift_sql(column: str) -> str:
+    if column in CODES:
+        measure, distance = "total_variation", "(SELECT sum(abs(a / nullif(na, 0) - b / nullif(nb, 0))) / 2 FROM v, n)"
+    else:
+        measure = "kolmogorov_smirnov"
+        distance = "(SELECT max(abs(sa / nullif(na, 0) - sb / nullif(nb, 0))) FROM (SELECT sum(a) OVER (ORDER BY x) AS sa, sum(b) OVER (ORDER BY x) AS sb FROM v), n)"
+    return f"""SELECT * FROM (WITH n AS (SELECT (SELECT count({column}) FROM clean) AS na, (SELECT count({column}) FROM clean_test) AS nb),
+  v AS (SELECT {column} AS x, count_if(l) AS a, count_if(NOT l) AS b
+        FROM (SELECT {column}, true AS l FROM clean UNION ALL SELECT {column}, false FROM clean_test) WHERE {column} IS NOT NULL GROUP BY x)
+SELECT '{column}' AS "column", '{measure}' AS measure, (SELECT 1 - count({column}) / count(*) FROM clean) AS labelled_missing,
+       (SELECT 1 - count({column}) / count(*) FROM clean_test) AS unlabelled_missing, {distance}::DOUBLE AS distance)"""
+
+
+TRAIN_TEST_DRIFT_SQL = f"WITH {CLEAN_LABELLED_SQL}, {CLEAN_UNLABELLED_SQL}\n" + "\nUNION ALL ".join(map(_drift_sql, NUMBERS + CODES))

@@ -87,3 +87,10 @@ def checkpoint(df):
     """Reliable checkpoint: cuts lineage and fixes nondeterministic partition layouts."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved(df, name: str):
+    """Writes a table under the shared folder and reads it back, so that several later steps read it instead of computing it again."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from serprank.functions.calendar import parse_time
+from serprank.functions.cleaning import nan_to_null
+
 N_COMPETITORS = 8
 
 # Columns of the labelled log in file order: search context, property, row and outcome columns.
@@ -134,6 +137,19 @@ def read_impressions(
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def import_csv(spark: SparkSession, path: str, output: str, labelled: bool = True) -> DataFrame:
+    """Turns a log's comma-separated text into a typed Parquet table at ``output``, which must not exist yet, and reads it back.
+
+    Missing fields may be empty, NULL or NaN; 0 stays 0. ``date_time`` becomes a
+    timestamp without zone, whatever the session's time zone and whether a ``T`` or a
+    space stands between date and time. A field that doesn't fit its type stops the job.
+    """
+    text = nan_to_null(read_impressions(spark, path, labelled, fmt="csv"))
+    typed = text.withColumn("date_time", parse_time())
+    typed.write.mode("errorifexists").parquet(output)
+    return spark.read.schema(typed.schema).parquet(output)
+
+
 def search_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "search_log")
 
