@@ -11,10 +11,12 @@ that refer to it, unless the payload is so short that a reference costs more.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serprank.llm.tables import table
+from serprank.llm.tables import stored, table
 from serprank.session import scratch_path
 
 LEAST_SHARED_BYTES = 100
@@ -28,42 +30,42 @@ def _record_id(page: str | Column) -> Column:
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
 
-def _header() -> Column:
+def _header(date: str) -> Column:
     """The WARC/1.1 header of a record, with CRLF line ends and an empty line at its end."""
-    revisit = F.col("refers_to").isNotNull()
     # Line breaks inside a URL would end the field.
     url = F.regexp_replace(F.col("url"), r"[\r\n]+", "")
     fields = [
         F.lit("WARC/1.1"),
-        F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
+        F.concat(F.lit("WARC-Type: "), F.when(F.col("revisit"), "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), _record_id("page_id")),
+        F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), url),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")),
-        F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), _record_id("refers_to"))),
-        F.when(revisit, F.lit(f"WARC-Profile: {_PROFILE}")),
-        F.concat(F.lit("Content-Length: "), F.when(revisit, F.lit(0)).otherwise(F.col("bytes")).cast("string")),
+        F.when(F.col("revisit"), F.concat(F.lit("WARC-Refers-To: "), _record_id("refers_to"))),
+        F.when(F.col("revisit"), F.lit(f"WARC-Profile: {_PROFILE}")),
+        F.concat(F.lit("Content-Length: "), F.when(F.col("revisit"), F.lit(0)).otherwise(F.col("bytes")).cast("string")),
     ]
     return F.concat(F.concat_ws("\r\n", *fields), F.lit("\r\n\r\n"))
 
 
-def write_archive(pages: DataFrame, path: str) -> None:
+def write_archive(pages: DataFrame, path: str, date: datetime | None = None) -> None:
     """Writes page_id, url and html as an archive: ``path``/headers and ``path``/payloads.
 
     A null html is an empty payload, a null url leaves its field out. Repeated
-    rows are records of their own; of equal page_ids only one can be the
-    response that the others refer to. Rows without page_id are never referred to.
+    rows are records of their own. Of equal payloads exactly one record is the
+    response: that with the smallest page_id, missing ones last, and of equal ones any.
+    ``date`` is the time of the crawl in UTC, by default now; all records have the same.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     hashed = pages.select("page_id", "url", payload.alias("payload")).withColumns({"digest": F.sha2("payload", 256), "bytes": F.length("payload").cast("long")})
-    narrow = hashed.select("page_id", "url", "digest", "bytes")
-    firsts = narrow.groupBy("digest").agg(F.min("page_id").alias("first_id"))
-    later = (F.col("bytes") >= LEAST_SHARED_BYTES) & (F.col("first_id") != F.col("page_id"))
-    records = narrow.join(firsts, "digest").withColumn("refers_to", F.when(later, F.col("first_id")))
-    records.select("page_id", "digest", "bytes", "refers_to", _header().alias("header")).write.parquet(f"{path}/headers")
-    # One page per digest brings the payload along. Without any page_id, any of the rows does.
-    chosen = firsts.select(F.col("first_id").alias("page_id"), F.col("digest").alias("wanted"))
-    stored = hashed.join(chosen, hashed.page_id.eqNullSafe(chosen.page_id) & (F.col("digest") == F.col("wanted")), "left_semi")
-    stored.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
+    narrow = stored(hashed.select("page_id", "url", "digest", "bytes", F.monotonically_increasing_id().alias("row")), "records")
+    first = F.min(F.struct(F.col("page_id").isNull().alias("last"), "page_id", "row")).alias("first")
+    later = (F.col("bytes") >= LEAST_SHARED_BYTES) & (F.col("first.row") != F.col("row"))
+    records = narrow.join(narrow.groupBy("digest").agg(first), "digest").withColumns({"revisit": later, "refers_to": F.when(later, F.col("first.page_id"))})
+    header = _header((date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    records.select("page_id", "digest", "bytes", "refers_to", header.alias("header")).write.parquet(f"{path}/headers")
+    # Equal payloads meet in the task that reads them first, so few copies travel.
+    hashed.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

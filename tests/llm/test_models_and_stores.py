@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 import zlib
+from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -159,6 +160,25 @@ def test_archive_gives_every_record_back(spark, tmp_path):
     assert got[3].url == "http://a/X: y" and got[3].header.endswith("Content-Length: 0\r\n\r\n") and "WARC-Refers-To" in got[3].header
 
 
+def test_one_record_of_equal_payloads_is_the_response(spark, tmp_path):
+    long = "x" * 200
+    pages = [(None, "a", long), (5, "b", long), (5, "b", long), (None, "c", long + "y"), (None, "c", long + "y"), (9, "d", "short"), (9, "d", "short")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    archive.write_archive(table, str(tmp_path / "x"), datetime(2026, 1, 2, 3, 4, 5, tzinfo=UTC))
+    got = archive.read_archive(spark, str(tmp_path / "x")).collect()
+    found = collections.Counter((r.page_id, r.url, r.record_type, r.refers_to) for r in got)
+    assert found == {
+        (5, "b", "response", None): 1, (5, "b", "revisit", 5): 1, (None, "a", "revisit", 5): 1,
+        (None, "c", "response", None): 1, (None, "c", "revisit", None): 1, (9, "d", "response", None): 2,
+    }
+    assert all("\r\nWARC-Date: 2026-01-02T03:04:05Z\r\n" in r.header for r in got)
+
+
+def test_archive_of_no_pages(spark, tmp_path):
+    archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "x"))
+    assert archive.read_archive(spark, str(tmp_path / "x")).count() == 0
+
+
 def test_damaged_payload_is_refused(spark, tmp_path):
     archive.write_archive(spark.createDataFrame([(1, "u", "text")], "page_id long, url string, html string"), str(tmp_path / "x"))
     headers = spark.read.parquet(f"{tmp_path}/x/headers")
