@@ -181,8 +181,12 @@ def grouped(docs: DataFrame) -> DataFrame:
     signed = stored(append(docs.withColumn("row", F.monotonically_increasing_id()), "n_shingles long, node binary, bitmap binary, tiles array<long>", _signed), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("low_id"))
     nodes = stored(nodes, "nodes")
-    sets = stored(signed.join(nodes.select("row"), "row", "left_semi").select("key", "node", "n_shingles", "bitmap", "tiles"), "sets")
-    tiles = sets.select(F.explode("tiles").alias("tile"), "node", "n_shingles", "bitmap")
+    sets = stored(signed.join(nodes.select("row"), "row", "left_semi").select("row", "key", "node", "n_shingles", "bitmap", "tiles"), "sets")
+    # Most tiles hold a single set. Only numbers travel to find that out; bitmaps follow to the others.
+    places = sets.select(F.explode("tiles").alias("tile"), "row")
+    shared = places.groupBy("tile").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    shared = stored(places.join(shared, "tile", "left_semi"), "shared-tiles")
+    tiles = shared.join(sets.select("row", "node", "n_shingles", "bitmap"), "row").drop("row")
     named = stored(_pairs(tiles.repartition("tile").sortWithinPartitions("tile", "n_shingles"), labelled=False), "pairs")
     keys = sets.select("node", "key")
     verified = _verified(named, docs.select("key", "text"), keys)
@@ -190,7 +194,7 @@ def grouped(docs: DataFrame) -> DataFrame:
     labels = stored(components(links), "labels")
     # Tiles with a pair that is no link: there the sets on both sides may be linked through other pairs.
     broken = named.join(verified.where("not linked"), ["a", "b"]).select("tile").distinct()
-    again = tiles.join(broken, "tile", "left_semi").join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+    again = shared.join(broken, "tile", "left_semi").join(sets.select("row", "node", "n_shingles", "bitmap"), "row").drop("row").join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
     more = _pairs(again.repartition("tile").sortWithinPartitions("tile", "n_shingles"), labelled=True)
     more = stored(more.select("a", "b").distinct().join(verified.select("a", "b"), ["a", "b"], "left_anti"), "more-pairs")
     if not more.isEmpty():
