@@ -110,7 +110,9 @@ def drawn_blocks(spark: SparkSession, plan: DataFrame, shards: int, seed: int) -
                 yield pd.DataFrame({"source_no": row.source_no, "shard": row.shard, "slot": slot, "pass": lap, "block": block})
 
     dealt = plan.mapInPandas(deal, "source_no long, blocks long, shard long, first long, count long")
-    dealt = dealt.withColumnRenamed("count", "count_").repartition("source_no", "shard")
+    # A few rows stand for many slots, so the number of tasks can't follow from their size.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = dealt.withColumnRenamed("count", "count_").repartition(partitions, "source_no", "shard")
     return dealt.mapInPandas(fill, "source_no long, shard long, slot long, pass long, block long")
 
 
@@ -143,7 +145,7 @@ def mix(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Sequence[float]
     end = F.col("start") + F.col("size")
     pieces = documents.where("size > 0").select("source_no", "start", "size", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block"))
     first = F.col("block") * block_words
-    pieces = pieces.join(taken, ["source_no", "block"]).select(
+    pieces = pieces.join(taken.hint("merge"), ["source_no", "block"]).select(
         "source_no", "start", "shard", "slot", "pass",
         F.greatest(first - F.col("start"), F.lit(0)).alias("word_from"),
         F.least(first + block_words - F.col("start"), "size").alias("word_to"),
