@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serprank.operators.knn import knn_join, knn_predict, standardize
+from serprank.operators.knn import approximate_knn_join, knn_join, knn_predict, standardize
 from serprank.plans.common import labelled
 from serprank.sources import logs
 
@@ -31,10 +31,10 @@ def exact_knn_join(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return knn_join(vecs, vecs, "prop_id", ATTRIBUTES, k=k, exclude_self=True)
 
 
-def approx_knn_join(spark: SparkSession, folder: str, k: int = 5, slack: float = 1.5) -> DataFrame:
-    """Five near properties of every property from fewer search rounds, for very large inputs."""
+def approx_knn_join(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Five near properties of every property, at a fixed cost per property, for inputs too large for the exact search."""
     vecs = property_vectors(logs.search_log(spark, folder))
-    return knn_join(vecs, vecs, "prop_id", ATTRIBUTES, k=k, exclude_self=True, slack=slack)
+    return approximate_knn_join(vecs, vecs, "prop_id", ATTRIBUTES, k=k, exclude_self=True)
 
 
 def booking_rates(search_log: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 import numpy as np
 import pandas as pd
 
-from serprank.operators.knn import knn_join
+from serprank.operators.knn import approximate_knn_join, knn_join, partition_tree
 from serprank.plans import neighbours
 from tests.oracle import duck
 
@@ -54,6 +54,59 @@ def test_knn_with_duplicates_and_sparse_points(spark):
         assert np.allclose(mine["distance"], [w[0] for w in want])
 
 
+def _points(n, seed):
+    """Made-up points: half of them crowd into a thousandth of the space, some are equal, one lies far out."""
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(n, 3))
+    x[: n // 2] = 0.001 * x[: n // 2] + 1
+    x[:20], x[-1] = x[0], 1e6
+    return pd.DataFrame({"id": rng.permutation(n), "a": x[:, 0], "b": x[:, 1], "c": x[:, 2]})
+
+
+def _nearest(queries, data, k):
+    ids, x, out = data.id.to_numpy(), data[["a", "b", "c"]].to_numpy(), {}
+    for i, q in zip(queries.id, queries[["a", "b", "c"]].to_numpy(), strict=True):
+        d = np.sqrt(((x - q) ** 2).sum(1))
+        order = [j for j in np.lexsort((ids, d))[: k + 1] if ids[j] != i][:k]
+        out[i] = [(d[j], ids[j]) for j in order]
+    return out
+
+
+def test_exact_search_over_many_cells(spark):
+    data, queries = _points(3000, 1), _points(400, 2)
+    for asked in (data, queries):
+        frames = [spark.createDataFrame(x, "id long, a double, b double, c double") for x in (asked, data)]
+        got = knn_join(*frames, "id", ["a", "b", "c"], k=4, cell_size=60).toPandas().sort_values(["id", "rank"])
+        want = _nearest(asked, data, 4)
+        assert got["id"].tolist() == [i for i in sorted(want) for _ in range(4)]
+        assert got["neighbour_id"].tolist() == [n for i in sorted(want) for _, n in want[i]]
+        assert np.allclose(got["distance"], [d for i in sorted(want) for d, _ in want[i]])
+
+
+def test_approximate_search_over_many_cells(spark):
+    data = _points(6000, 3)
+    df = spark.createDataFrame(data, "id long, a double, b double, c double")
+    got = approximate_knn_join(df, df, "id", ["a", "b", "c"], cell_size=150).toPandas()
+    want = _nearest(data, data, 5)
+    assert len(got) == 5 * len(data) and (got["id"] != got["neighbour_id"]).all()
+    near = got.groupby("id")["neighbour_id"].apply(set)
+    assert np.mean([len(near[i] & {n for _, n in want[i]}) / 5 for i in want]) >= 0.9
+
+
+def test_cells_of_a_dense_region_are_as_full_as_others():
+    x = np.unique(_points(8000, 4)[["a", "b", "c"]].to_numpy(), axis=0)
+    size = np.bincount(partition_tree(x, 64).of(x))
+    assert size[size > 0].max() <= 2 * len(x) / 64 and (size > 0).sum() >= 32
+
+
+def test_search_in_empty_and_tiny_data(spark):
+    schema = "id long, a double"
+    some = spark.createDataFrame([(1, 0.0), (2, 3.0)], schema)
+    assert knn_join(some, spark.createDataFrame([], schema), "id", ["a"]).count() == 0
+    assert knn_join(spark.createDataFrame([], schema), some, "id", ["a"]).count() == 0
+    assert sorted(map(tuple, knn_join(some, some, "id", ["a"]).collect())) == [(1, 1, 2, 3.0), (2, 1, 1, 3.0)]
+
+
 def test_approx_recall(spark, sf001):
     exact = neighbours.exact_knn_join(spark, sf001).toPandas()
     approx = neighbours.approx_knn_join(spark, sf001).toPandas()
