@@ -64,13 +64,9 @@ def drop_columns(df: DataFrame, names: Iterable[str] = (), prefixes: Iterable[st
 
 
 def fill_missing(df: DataFrame, values: dict[str, object]) -> DataFrame:
-    """Constant fill of NULLs per column."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items() if c in df.columns})
-
-
-def is_missing(c: str | Column) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return col.isNull()
+    """Constant fill of NULLs and NaN per column; absent columns are ignored."""
+    known = nan_to_null(df, [c for c in _float_columns(df) if c in values])
+    return known.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items() if c in df.columns})
 
 
 def below_or_false(c: str, threshold: float) -> Column:

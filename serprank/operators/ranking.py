@@ -13,12 +13,6 @@ def rank_results(df: DataFrame, query: str = "srch_id", item: str = "prop_id", s
     return df.select(query, item, F.row_number().over(w).alias(name))
 
 
-def top_k(df: DataFrame, k: int, query: str = "srch_id", item: str = "prop_id", score: str = "score") -> DataFrame:
-    """The best k items per query; the rank filter lets Spark cut each query's sort at k rows."""
-    w = Window.partitionBy(query).orderBy(F.col(score).desc_nulls_last(), F.col(item).asc())
-    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-
 def write_submission(ranked: DataFrame, path: str, query: str = "srch_id", item: str = "prop_id", rank: str = "rank") -> None:
     """Writes ``query,item`` with a header, ordered by query and then rank.
 

@@ -8,6 +8,7 @@ results, final merge. Normalisations run as windows over the already aggregated
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,20 +84,21 @@ def histogram(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     return agg.withColumn("share", share_within("rows", list(by)))
 
 
-def equal_width_histogram(df: DataFrame, col: str, bins: int, lo: float, hi: float, by: Sequence[str] = ()) -> DataFrame:
-    """Equal-width bins on [lo, hi]; the last bin includes its upper edge, values outside are dropped."""
-    b = F.width_bucket(F.col(col), F.lit(lo), F.lit(hi), F.lit(bins))
-    bucket = F.when(F.col(col) == F.lit(hi), F.lit(bins)).otherwise(b)
-    inside = df.where((F.col(col) >= lo) & (F.col(col) <= hi))
-    agg = inside.groupBy(*by, bucket.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
-    width = (hi - lo) / bins
-    return agg.withColumns(
-        {
-            "bin_start": F.lit(lo) + (F.col("bin") - 1) * F.lit(width),
-            "share": share_within("rows", list(by)),
-            "density": share_within("rows", list(by)) / F.lit(width),
-        }
-    )
+def width_histogram(df: DataFrame, values: dict[str, tuple[Column, str]], hit: str = "booking_bool") -> DataFrame:
+    """Rows and rate of ``hit`` per bin of several values at once, given as {attribute: (value, width)}; missing values are left out.
+
+    Bin k holds k * width <= value < (k + 1) * width. A value counts as the decimal
+    number it is written as, so 0.3 opens bin 3 of width 0.1.
+    """
+    bins = []
+    for name, (value, width) in values.items():
+        # Dividing decimals would round; the width's inverse is a short decimal too.
+        scaled = value.cast("decimal(30,18)") * F.lit(1 / Decimal(width))
+        bins.append(F.struct(F.lit(name).alias("attribute"), F.floor(scaled).cast("int").alias("bin"), F.lit(Decimal(width)).cast("decimal(10,4)").alias("width")))
+    rows = df.select(F.col(hit), F.inline(F.array(*bins))).where("bin is not null")
+    counted = rows.groupBy("attribute", "bin", "width").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(hit) == 1).alias("bookings"))
+    return counted.select("attribute", "bin", (F.col("bin") * F.col("width")).cast("double").alias("bin_start"), "rows", "bookings",
+                          (F.col("bookings") / F.col("rows")).alias("booking_rate"))
 
 
 def competitor_rates(df: DataFrame, min_count: int | None = None) -> DataFrame:
@@ -108,12 +110,6 @@ def competitor_rates(df: DataFrame, min_count: int | None = None) -> DataFrame:
     return agg
 
 
-def rate_matrix(df: DataFrame, row: str, col: str, values: Sequence[int], measure: str = "booking_rate", min_count: int = 2000) -> DataFrame:
-    """Pivoted two-way rate table over cells with more than min_count impressions."""
-    cells = rate_by(df, [row, col]).where(F.col("impressions") > min_count)
-    return cells.groupBy(row).pivot(col, list(values)).agg(F.first(measure))
-
-
 def discount_bucket(divisor: float = 50.0, digits: int = 1) -> Column:
     return round_half_even(best_discount() / F.lit(divisor), digits)
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from serprank.functions.calendar import midstay_date, parse_time
-from serprank.functions.competitors import any_known
+from serprank.functions.competitors import any_known, best_discount
 from serprank.operators import rates
 from serprank.plans.common import CLEAN_LABELLED_SQL, CLEAN_UNLABELLED_SQL, labelled, labelled_raw, unlabelled
+from serprank.session import saved
 
 _COMP_KNOWN = " + ".join(f"(comp{i}_rate IS NOT NULL AND comp{i}_inv IS NOT NULL)::INT" for i in range(1, 9))
 _COMP_BETTER = " + ".join(
@@ -77,6 +78,21 @@ d AS (SELECT *, coalesce(greatest({', '.join(_discount_sql(i) for i in range(1,
 SELECT round_even(best / 50.0 * 10, 0) / 10 AS bucket, {_RATES} FROM d GROUP BY ALL"""
 
 
+def outcome_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """How location scores and the best competitor discount are distributed, and how bookings follow them."""
+    values = {c: (F.col(c), "0.1") for c in ("prop_location_score1", "prop_location_score2")}
+    return rates.width_histogram(labelled(spark, folder), values | {"comp_best_discount": (best_discount(fill=None), "5")})
+
+
+OUTCOME_HISTOGRAMS_SQL = f"""WITH {CLEAN_LABELLED_SQL},
+v AS (SELECT 'prop_location_score1' AS attribute, prop_location_score1 AS x, 0.1 AS w, booking_bool FROM clean
+      UNION ALL SELECT 'prop_location_score2', prop_location_score2, 0.1, booking_bool FROM clean
+      UNION ALL SELECT 'comp_best_discount', greatest({', '.join(_discount_sql(i) for i in range(1, 9))}), 5, booking_bool FROM clean),
+b AS (SELECT attribute, w, floor(x::VARCHAR::DECIMAL(30, 17) * CASE WHEN w < 1 THEN 10 ELSE 0.2 END)::INT AS bin, booking_bool FROM v WHERE x IS NOT NULL)
+SELECT attribute, bin, (bin * w)::DOUBLE AS bin_start, count(*) AS rows, count_if(booking_bool = 1) AS bookings, count_if(booking_bool = 1) / count(*) AS booking_rate
+FROM b GROUP BY attribute, bin, w"""
+
+
 def rates_by_review_score(spark: SparkSession, folder: str) -> DataFrame:
     """Rates per stored review score; zero and missing scores are groups of their own."""
     return rates.rate_by(labelled(spark, folder), ["prop_review_score"])
@@ -290,15 +306,11 @@ def destination_country_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Destinations whose bookings fall in several property countries, per country."""
     booked = labelled(spark, folder).where(F.col("booking_bool") == 1)
     per = booked.groupBy("srch_destination_id", "prop_country_id").agg(F.count(F.lit(1)).alias("bookings"))
-    per = per.withColumn("countries", F.count(F.lit(1)).over(Window.partitionBy("srch_destination_id")))
-    # One row per booked destination first; the destination domain bounds this table.
-    first = F.row_number().over(Window.partitionBy("srch_destination_id").orderBy("prop_country_id")) == 1
-    per = per.withColumn("_first", first)
-    mean = F.sum(F.when(F.col("_first"), F.col("countries"))).over(Window.partitionBy()) / F.count_if(F.col("_first")).over(
-        Window.partitionBy()
-    )
-    out = per.withColumn("mean_countries", mean.cast("double")).where(F.col("countries") > 1)
-    return out.select("srch_destination_id", "prop_country_id", F.col("countries").cast("long"), "bookings", "mean_countries")
+    per = saved(per, "booked-countries")
+    countries = per.groupBy("srch_destination_id").agg(F.count(F.lit(1)).alias("countries"))
+    mean = countries.agg(F.avg("countries").alias("mean_countries"))
+    out = per.join(countries.where("countries > 1"), "srch_destination_id").crossJoin(F.broadcast(mean))  # a single row
+    return out.select("srch_destination_id", "prop_country_id", "countries", "bookings", "mean_countries")
 
 
 DESTINATION_COUNTRY_FANOUT_SQL = f"""WITH {CLEAN_LABELLED_SQL},

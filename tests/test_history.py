@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from serprank.operators import history as asof
 from serprank.operators import stays
 from serprank.operators.drift import distribution_distances
-from serprank.plans import comparison, history
+from serprank.operators.rates import width_histogram
+from serprank.plans import comparison, eda, history, properties
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -18,6 +19,10 @@ CASES = [
     (history.booking_congestion, history.BOOKING_CONGESTION_SQL),
     (history.price_per_night_log, history.PRICE_PER_NIGHT_LOG_SQL),
     (comparison.train_test_drift, comparison.TRAIN_TEST_DRIFT_SQL),
+    (properties.same_property_effects, properties.SAME_PROPERTY_EFFECTS_SQL),
+    (properties.co_clicked_properties, properties.CO_CLICKED_PROPERTIES_SQL),
+    (properties.imputed_review_scores, properties.IMPUTED_REVIEW_SCORES_SQL),
+    (eda.outcome_histograms, eda.OUTCOME_HISTOGRAMS_SQL),
 ]
 
 
@@ -79,3 +84,10 @@ def test_distances_of_known_distributions(spark):
         assert got["id"].distance == pytest.approx((abs(2 / 4 - 1 / 3) + 1 / 4 + 1 / 4 + 2 / 3) / 2) and got["id"].measure == "total_variation"
     nothing = distribution_distances(a.limit(0), b.limit(0), ["x"], ["id"]).collect()
     assert sorted(r["column"] for r in nothing) == ["id", "x"] and all(r.distance is None and r.a_missing is None for r in nothing)
+
+
+def test_bins_start_at_decimal_numbers(spark):
+    rows = spark.createDataFrame([(0.3, 1), (0.7, 0), (0.29999, 0), (0.0, 0), (-0.05, 1), (None, 1), (0.31, 0)], "x double, booking_bool int")
+    got = width_histogram(rows, {"x": (F.col("x"), "0.1"), "five": (F.col("x") * 10, "5")}).collect()
+    assert sorted((r.bin, r.bin_start, r.rows, r.bookings) for r in got if r.attribute == "x") == [(-1, -0.1, 1, 1), (0, 0.0, 1, 0), (2, 0.2, 1, 0), (3, 0.3, 2, 1), (7, 0.7, 1, 0)]
+    assert sorted((r.bin, r.rows) for r in got if r.attribute == "five") == [(-1, 1), (0, 4), (1, 1)]
