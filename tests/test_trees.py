@@ -116,6 +116,22 @@ def test_shap_matches_brute_force_shapley(spark):
             assert math.isclose(got[(rid, i)], want, abs_tol=1e-9), (rid, i, got[(rid, i)], want)
 
 
+@pytest.mark.parametrize("depth", [30, 70])
+def test_shap_of_a_deep_path_is_additive(spark, depth):
+    # Each split tests a feature of its own and leads to a leaf or to the next split.
+    cols = "tree_id int, node_id int, feature string, threshold double, missing_left boolean, left_child int, right_child int, leaf_value double, split_gain double, cover long"
+    names = [f"f{i}" for i in range(depth)]
+    made = [(0, 2 * i, f, 0.5, False, 2 * i + 1, 2 * i + 2, None, 1.0, 10 * (depth - i) + 5) for i, f in enumerate(names)]
+    made += [(0, 2 * i + 1, None, None, None, None, None, float(i % 7), None, 10) for i in range(depth)] + [(0, 2 * depth, None, None, None, None, None, 50.0, None, 5)]
+    nodes = spark.createDataFrame(made, cols)
+    rng = np.random.default_rng(1)
+    rows = [(i, *(rng.random(depth) < 0.98).astype(float).tolist()) for i in range(20)] + [(20, *[1.0] * depth)]
+    df = spark.createDataFrame(rows, ["id", *names])
+    total = {r.id: r.total for r in trees.shap_values(df, nodes, ["id"]).groupBy("id").agg((F.sum("phi") + F.first("base")).alias("total")).collect()}
+    for r in trees.score_with_trees(df, nodes).collect():
+        assert math.isclose(total[r.id], r.score, abs_tol=1e-9)
+
+
 def test_damaged_ensemble_is_rejected(spark):
     cols = "tree_id int, node_id int, feature string, threshold double, missing_left boolean, left_child int, right_child int, leaf_value double, split_gain double, cover long"
     # SMALL with a split that lost its left child and a leaf that lost its value.
