@@ -141,5 +141,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score 0.5 or more, with all their columns."""
-    return scored(docs, train(docs, labels), drop_text=False).where("score >= 0.5").select(*docs.columns)
+    """The documents that score 0.5 or more, with all their columns, whatever their names."""
+    model = train(docs.select("doc_id", "text"), labels)
+    numbered = docs.toDF(*[f"_{i}" for i in range(len(docs.columns))])
+    found = scored(numbered.withColumn("text", F.col(f"_{docs.columns.index('text')}")), model).where("score >= 0.5")
+    return found.select(*numbered.columns).toDF(*docs.columns)
