@@ -2,7 +2,7 @@
 
 One pass of an Aho-Corasick automaton over a text finds the places where
 personal data can be: at-signs, plus signs, digits, URL schemes with a login, and words that
-announce an account number. From each anchor a small parser walks to the span's
+announce an account number or a secret. From each anchor a small parser walks to the span's
 borders and validates it, so that text without anchors costs next to nothing.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from serprank.llm.tables import table
 from serprank.session import ship_package
 
-KINDS = ("email", "ip", "card", "phone", "iban", "account", "login")
+KINDS = ("email", "ip", "card", "phone", "iban", "account", "login", "secret")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
@@ -32,6 +32,9 @@ _ACCOUNT = re.compile(r"(?: (?:no|nr|number)\b\.?)?[ :#=]{1,3}([0-9](?:[ -]?[0-9
 _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+@[A-Za-z0-9.-]+")
 # Words that announce a number; each is looked for in lower case, capitalised and in capitals.
 ACCOUNT_CUES = ("account", "acct", "konto", "cuenta", "compte")
+# Names to which keys, tokens and passwords are assigned, perhaps as a part of a longer name.
+SECRET_CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "api-key", "access_key", "private_key")
+_SECRET = re.compile(r"""[A-Za-z_-]{0,16}["']?[ \t]{0,3}[:=][ \t]{0,3}["']?([A-Za-z0-9_./+=~-]{16,})(?![A-Za-z0-9])""")
 
 
 def _automaton() -> ahocorasick.Automaton:
@@ -41,7 +44,7 @@ def _automaton() -> ahocorasick.Automaton:
     found.add_word("@", (1, "at"))
     found.add_word("+", (1, "plus"))
     found.add_word("://", (3, "scheme"))
-    for cue, kind in [("iban", "iban"), *((c, "account") for c in ACCOUNT_CUES)]:
+    for cue, kind in [("iban", "iban"), *((c, "account") for c in ACCOUNT_CUES), *((c, "secret") for c in SECRET_CUES)]:
         for form in (cue, cue.capitalize(), cue.upper()):
             found.add_word(form, (len(form), kind))
     found.make_automaton()
@@ -63,6 +66,11 @@ def valid_iban(text: str) -> bool:
     return 15 <= len(text) <= 34 and int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def random_looking(text: str) -> bool:
+    """Whether a value may be a key: letters and digits mixed, with eight different characters or more."""
+    return any(c.isdigit() for c in text) and any(c.isalpha() for c in text) and len(set(text)) >= 8
+
+
 def _iban_end(text: str, start: int, end: int) -> int:
     """The end of the longest valid account number in groups from ``start``, or 0: a following word may look like a group."""
     while end - start >= 15:
@@ -80,7 +88,7 @@ def spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, i
     skipped as a whole. The other kinds are found only behind their cue.
     """
     out: list[tuple[int, int, int]] = []
-    email = ip = card = phone = 0  # where the next match of each kind may start
+    email = ip = card = phone = secret = 0  # where the next match of each kind may start
     for last, (length, kind) in automaton.iter(text):
         at = last - length + 1
         if kind == "digit":
@@ -117,6 +125,10 @@ def spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, i
         elif kind == "iban":
             if (found := _IBAN.match(text, last + 1)) and (end := _iban_end(text, found.start(1), found.end(1))):
                 out.append((found.start(1), 4, end))
+        elif kind == "secret":
+            if at >= secret and (found := _SECRET.match(text, last + 1)) and random_looking(found[1]):
+                secret = found.end()
+                out.append((found.start(1), 7, secret))
         elif found := _ACCOUNT.match(text, last + 1):
             out.append((found.start(1), 5, found.end(1)))
     return sorted(out)

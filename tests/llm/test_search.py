@@ -140,6 +140,9 @@ def test_personal_data_behind_cues():
     assert kinds("my account no. 12345678.")["account"] == "12345678"
     assert kinds("see https://joe:pw@example.org/x")["login"] == "joe:pw@example.org"
     assert kinds("see https://example.org/x and +one") == {}
+    assert kinds('my_TOKEN = "8b44e15e09fd311c3cf3163b66d5a987" etc')["secret"] == "8b44e15e09fd311c3cf3163b66d5a987"
+    assert kinds("api_key_token: Zx9-aaaa_bbbbCCCC1234.")["secret"].startswith("Zx9-aaaa")
+    assert kinds("a token = nothing, the secret: conversationalists, password=aaaaaaaaaaaaaaaaaaaa1") == {}
     assert kinds("9" * 100_000 + ".1") == {}
 
 
