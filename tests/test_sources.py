@@ -1,3 +1,4 @@
+import zipfile
 from datetime import datetime
 
 import pytest
@@ -34,3 +35,13 @@ def test_csv_import_stops_at_a_field_of_another_type(spark, tmp_path):
     (tmp_path / "log.csv").write_text(lines([{"srch_id": "one"}]))
     with pytest.raises(Exception, match="(?i)malformed|parse|NumberFormat"):
         logs.import_csv(spark, str(tmp_path / "log.csv"), str(tmp_path / "table")).count()
+
+
+def test_zipped_tables_come_back_typed(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, lines in (("a", ["0,9007199254740993,1.5,True,x", "1,,NaN,False,"]), ("b", ["0,3.0,0,,\"y, z\""])):
+        with zipfile.ZipFile(tmp_path / "in" / f"{name}.zip", "w") as out:
+            out.writestr("table.csv", "\n".join([",id,v,flag,word", *lines]))
+    schema = logs.T.StructType.fromDDL("id long, v double, flag boolean, word string")
+    got = tables.import_zipped_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"), schema)
+    assert sorted(map(tuple, got.collect()), key=str) == [(3, 0.0, None, "y, z"), (9007199254740993, 1.5, True, "x"), (None, None, False, None)]
