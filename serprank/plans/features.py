@@ -10,6 +10,9 @@ table so it starts from a cut lineage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -223,6 +226,32 @@ a AS (SELECT 'prop' AS level, prop_id, NULL::BIGINT AS srch_destination_id,
 SELECT * FROM a"""
 
 
+def encode_out_of_fold(rows: DataFrame, folds: int = 5, query: str = Q) -> DataFrame:
+    """Adds position encodings that draw on no row's own search, nor on searches outside ``split`` = 'train'.
+
+    Training searches get encodings fitted on the other folds of training searches,
+    all others get those fitted on all training searches.
+    """
+    fold = F.when(F.col("split") == "train", F.pmod(F.xxhash64(F.lit("fold"), F.col(query)), F.lit(folds))).otherwise(folds)
+    rows = rows.withColumn("_fold", fold)
+    train = rows.where("split = 'train'")
+    parts = [apply_position_encodings(rows.where(F.col("_fold") == f), fit_position_encodings(train.where(F.col("_fold") != f))) for f in range(folds + 1)]
+    return reduce(DataFrame.unionByName, parts).drop("_fold")
+
+
+def order_categories(rows: DataFrame, cols: Sequence[str] = tuple(CATEGORICAL), target: str = "relevance") -> DataFrame:
+    """Replaces each category by its place among all, by the mean target of its training rows.
+
+    A tree that cuts this order separates categories as well as if it tried all
+    their subsets. Categories without training rows become NULL.
+    """
+    for c in cols:
+        means = rows.where("split = 'train'").groupBy(c).agg(F.avg(target).alias("_mean"))  # a row per category
+        places = means.select(F.col(c).alias("_category"), F.row_number().over(Window.orderBy("_mean", c)).alias("_place"))
+        rows = rows.join(places, F.col(c) == F.col("_category"), "left").withColumn(c, F.col("_place")).drop("_category", "_place")
+    return rows
+
+
 # ---------------------------------------------------------------- stage two
 
 _MASKED_PROP = ["tg_avg_position_prop_id", "tg_std_position_prop_id", "log_appearance_count_prop_id"]

@@ -1,3 +1,4 @@
+import itertools
 import math
 
 import pytest
@@ -154,3 +155,18 @@ def test_lambda_gradients_query_on_real_scores(spark, sf001):
     sums = out.groupBy("srch_id").agg(F.sum("gradient").alias("s")).where(F.abs("s") > 1e-9).count()
     assert sums == 0
     assert out.count() > 0
+
+
+def test_expected_ndcg_is_the_mean_over_all_orders(spark):
+    lists = {1: [5, 0, 1], 2: [0, 0], 3: [1], 4: [0, 4, 1, 0, 0, 0, 5]}
+    rows = spark.createDataFrame([(q, i, r) for q, rel in lists.items() for i, r in enumerate(rel)], "srch_id int, prop_id int, relevance int")
+    got = {r.srch_id: r.ndcg5 for r in metrics.expected_ndcg(rows).collect()}
+
+    def dcg(rel):
+        return sum(r / math.log2(i + 2) for i, r in enumerate(rel[:5]))
+
+    for q, rel in lists.items():
+        orders = list(itertools.permutations(rel))
+        ideal = dcg(sorted(rel, reverse=True))
+        want = sum(map(dcg, orders)) / len(orders) / ideal if ideal else None
+        assert got[q] == want or math.isclose(got[q], want)

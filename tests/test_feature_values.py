@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from serprank.functions.cleaning import fill_missing, relevance_labels, zero_to_null
 from serprank.plans import features
@@ -135,3 +136,22 @@ def test_feature_tables_come_back_as_written(spark, tmp_path, fmt):
     assert sorted(map(tuple, tables.read_features(spark, str(tmp_path / "t"), fmt, made.schema).collect())) == sorted(map(tuple, made.collect()))
     with pytest.raises(Exception, match="(?i)exist"):
         tables.write_features(made, str(tmp_path / "t"), fmt)
+
+
+def test_encodings_see_no_own_and_no_held_out_search(spark):
+    rows = [(q, p, 1, 0, q, "train" if q < 20 else "test") for q in range(30) for p in (1, 2 + q % 3)]
+    df = spark.createDataFrame(rows, "srch_id long, prop_id long, srch_destination_id long, random_bool int, position int, split string")
+    got = {(r.srch_id, r.prop_id): r.tg_avg_position_prop_id for r in features.encode_out_of_fold(df).collect()}
+    assert len(got) == len(rows)
+    assert all(got[q, 1] == pytest.approx(sum(range(20)) / 20) for q in range(20, 30))
+    # Each training search has a position of its own, and no mean over others contains it: changing it changes nothing for its own fold.
+    moved = df.withColumn("position", F.when(F.col("srch_id") == 7, 1000).otherwise(F.col("position")))
+    again = {(r.srch_id, r.prop_id): r.tg_avg_position_prop_id for r in features.encode_out_of_fold(moved).collect()}
+    assert again[7, 1] == got[7, 1] and again[25, 1] != got[25, 1]
+
+
+def test_categories_are_ordered_by_their_training_rows(spark):
+    rows = [(5, 4, "train"), (5, 0, "train"), (6, 1, "train"), (7, 5, "train"), (6, 100, "test"), (8, 5, "valid")]
+    got = features.order_categories(spark.createDataFrame(rows, "site_id int, relevance int, split string"), ["site_id"])
+    assert sorted((r.relevance, r.site_id) for r in got.collect() if r.split != "train") == [(5, None), (100, 1)]
+    assert sorted((r.relevance, r.site_id) for r in got.collect() if r.split == "train") == [(0, 2), (1, 1), (4, 2), (5, 3)]
