@@ -120,3 +120,10 @@ def test_booking_rate_predictions(spark, sf001):
     got = neighbours.knn_booking_rate(spark, sf001).toPandas()
     assert got["pred_uniform"].between(0, 1).all() and got["pred_distance"].between(0, 1).all()
     assert len(got) == len(_vectors(sf001))
+
+
+def test_grid_search_marks_the_best_setting(spark, sf0001):
+    got = neighbours.knn_grid_search(spark, sf0001).toPandas()
+    assert sorted(zip(got["k"], got["weights"])) == [(k, w) for k in (3, 5, 7) for w in ("distance", "uniform")]
+    best = got[got["best"]]
+    assert len(best) == 1 and best["r2"].iloc[0] == got["r2"].max() and best["refit_r2"].notna().all()
