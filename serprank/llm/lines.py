@@ -1,18 +1,22 @@
 """Removes lines that near-repeat an earlier line, with DataFrame functions alone.
 
-Two lines are near repeats when few edits (a character more, less or changed) lead
-from one to the other: at most two, or a twentieth of the shorter line if that is
-more. A line is cut into units, and some of its segments of units then stand
-unchanged in the other line, at the same distance from its start or end, or nearly
-so. Short lines are cut into characters, long ones into words, since a changed word
-is many edits in one place. Lines that meet under a segment are verified by their
-edit distance; for two edits a band moves all diagonals at once, as bits of one number.
+Two lines are near repeats when few edits (a unit more, less or changed) lead from one
+to the other. A changed word is many edits of characters in one place, so long lines
+are compared word by word:
+
+- below 20 characters: only equal lines repeat each other;
+- below 20 words: at most two characters differ;
+- from 20 words: at most two words differ, from 68 words three.
+
+The shorter line of a pair decides. A line is cut into one segment more than it may have
+edits, so one segment stands unchanged in the other line, at the same distance from its
+start or end, or nearly so. Lines that meet under a segment are verified by their edit
+distance: a band moves all diagonals at once, as bits of one number. No near repeat is missed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,62 +24,46 @@ from pyspark.sql import functions as F
 from serprank.llm.components import components
 from serprank.llm.tables import stored, table
 
-# Edits that any line may have, and characters for each edit of a longer line.
-MAX_EDITS = 2
-EDIT_EVERY = 20
-# Shorter lines repeat each other only when they are equal: two edits make any short word another.
+# Lines with fewer characters repeat each other only when they are equal: two edits make any short word another.
 LEAST_LENGTH = 20
-# Letters that are common in many languages, one for every ten bits of two numbers.
-LETTERS = "etaoinsrhldu"
-# Characters of scripts that are written without spaces: each of them ends a word.
+# Lines with fewer words are compared by characters.
+LEAST_WORDS = 20
+# Edits that any line may have, and those of lines in the bands from LONG words.
+MAX_EDITS, LONG_EDITS, LONG = 2, 3, 68
+# Characters of scripts that are written without spaces: each of them counts as a word.
 UNSPACED = r"([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ud7ff\uf900-\ufaff])"
-# Each band of lengths begins at this multiple of the one before it.
+# Bands of lengths begin at 20 units, and each at this multiple of the one before it.
 BAND = 1.5
-# Lines of fewer words, or fewer characters, are also searched by characters: there, two edits may touch every segment of words.
-FEW_WORDS, FEW_CHARACTERS = 42, 63
 
 
-def _segment_keys(kind: str, units: Column, edits: Callable[[Column], Column]) -> Column:
-    """Keys of a line's segments, as structs of key and ``indexed``.
+def _least(band: Column) -> Column:
+    """The shortest length of a band."""
+    return F.ceil(LEAST_WORDS * F.pow(F.lit(BAND), band)).cast("int")
 
-    Lengths fall into bands, whose least length gives the number of changed units
-    to allow for, t = ``edits``, and the size of t + 1 segments. The first half of them is
-    placed from the line's start, the other from its end. If t units differ, some
-    segment number k is unchanged, with k changes before it and t - k behind it.
-    So a line is found under its own segments (``indexed``), and looks for others also one
-    unit to either side, where a unit more or less may have moved them.
-    """
-    n = F.size(units)
-    top = F.floor(F.log(n) / math.log(BAND)).cast("int")
-
-    def least(band: Column) -> Column:
-        return F.ceil(F.pow(F.lit(BAND), band)).cast("int")
-
-    # A lambda's argument is computed once, however often its steps use it.
-    def of_band(band: Column) -> Column:
-        t, size = band["t"], band["size"]
 
-        def of_segment(at: Column) -> Column:
-            def key(shift: Column) -> Column:
-                start = at["start"] + shift
-                value = F.xxhash64(F.lit(kind), band["band"], at["k"], F.slice(units, start + 1, size))
-                return F.struct(F.when((size > 0) & (start >= 0) & (start + size <= n), value).alias("key"), (shift == 0).alias("indexed"))
+def _substring(kind: str, start: Column, size: Column) -> Column:
+    if kind == "characters":
+        return F.substring(F.col("line"), start + 1, size)
+    # Units from the start to the segment's end, and of these the last ones.
+    return F.call_function("substring_index", F.call_function("substring_index", "_spaced", F.lit(" "), start + size), F.lit(" "), -size)
 
-            return F.transform(F.sequence(-at["reach"], at["reach"]), key)
 
-        def place(k: Column) -> Column:
-            start = F.when(k <= t - k, k * size).otherwise(n - (t - k + 1) * size)
-            return F.struct(k.alias("k"), start.alias("start"), F.least(k, t - k, F.lit(1)).alias("reach"))
+def _segment_keys(kind: str, n: Column, band: Column, edits: int) -> Column:
+    """Hashes of a line's segments, whose size depends on its band of lengths alone.
 
-        return F.flatten(F.transform(F.transform(F.sequence(F.lit(0), t), place), of_segment))
-
-    def sized(band: Column) -> Column:
-        t = edits(least(band))
-        return F.struct(band.alias("band"), t.alias("t"), F.floor(least(band) / (t + 1)).cast("int").alias("size"))
-
-    # A line at the start of its band may be near one at the end of the band below.
-    bands = F.filter(F.array(top, top - 1), lambda band: (band == top) | (band >= 0) & (n < least(top) + edits(least(band))))
-    return F.flatten(F.transform(F.transform(bands, sized), of_band))
+    Segments are placed from the line's start or its end, whichever is nearer. Of t + 1
+    segments, some number k is unchanged with k edits before it and t - k behind it, so
+    it may have moved by as many units; hence each also stands for its neighbours.
+    """
+    least = _least(band)
+    size = F.floor(least / (edits + 1)).cast("int")
+    keys = []
+    for k in range(edits + 1):
+        behind = edits - k
+        start = k * size if k <= behind else n - (behind + 1) * size
+        reach = min(k, behind)
+        keys += [F.xxhash64(F.lit(f"{kind} {edits} {k}"), least, _substring(kind, start + shift, size)) for shift in range(-reach, reach + 1)]
+    return F.array(*keys)
 
 
 def _common_start(x: Column, y: Column) -> Column:
@@ -91,133 +79,158 @@ def _common_start(x: Column, y: Column) -> Column:
     return F.aggregate(steps, F.lit(0), step)
 
 
-def edit_distance(a: Column, b: Column, most: int = MAX_EDITS) -> Column:
-    """The edit distance of two strings, or null if it is above ``most``.
+def _distance(x: Column, y: Column, start: Column, most: int) -> Column:
+    """The edit distance of two arrays that share their first ``start`` items, or null if it is above ``most`` (at most 3).
 
     One number holds the whole band. Its byte d has a bit for each diagonal: bit e
-    says whether d edits lead from the first j + e - ``most`` characters of a to the first
-    j of b. A character of b moves all of them at once: the diagonals whose
-    characters agree stay, and each edit leads one byte up, on the same diagonal
-    or a neighbour. Equal starts are skipped, and a band without bits stays empty.
+    says whether d edits lead from the first j + e - ``most`` items of x to the first
+    j of y. An item of y moves all of them at once: the diagonals whose
+    items agree stay, and each edit leads one byte up, on the same diagonal
+    or a neighbour. A band without bits stays empty.
     """
     width = 2 * most + 1
-    row = (1 << width) - 1
     every = sum(1 << 8 * d for d in range(most + 1))
-    mask = row * every
+    mask = F.lit(((1 << width) - 1) * every).cast("long")
     first = 1 << most
     for _ in range(most):
-        first |= first << 9 & mask
+        first |= first << 9 & ((1 << width) - 1) * every
 
     def moved(pair: Column) -> Column:
         def step(band: Column, j: Column) -> Column:
             same = F.lit(0).cast("long")
             for e in range(width):
-                same = same + F.when(F.get(pair["x"], j + e - most) == F.get(pair["y"], j), every << e).otherwise(0)
-            out = band.bitwiseAND(same).bitwiseOR(F.shiftleft(band, 8)).bitwiseOR(F.shiftleft(band, 7)).bitwiseAND(F.lit(mask))
+                same = same + F.when(F.get(pair["x"], j + e - most) == F.get(pair["y"], j), F.lit(every << e).cast("long")).otherwise(0)
+            out = band.bitwiseAND(same).bitwiseOR(F.shiftleft(band, 8)).bitwiseOR(F.shiftleft(band, 7)).bitwiseAND(mask)
             for _ in range(most):
-                out = out.bitwiseOR(F.shiftleft(out, 9).bitwiseAND(F.lit(mask)))
+                # A lambda's argument is computed once, however often its steps use it.
+                out = F.get(F.transform(F.array(out), lambda v: v.bitwiseOR(F.shiftleft(v, 9).bitwiseAND(mask))), 0)
             return F.when(band == 0, band).otherwise(out)
 
-        return F.aggregate(F.slice(pair["places"], pair["start"] + 1, F.size(pair["places"])), F.lit(first).cast("long"), step)
+        places = F.when(F.size(pair["y"]) > pair["start"], F.sequence(pair["start"], F.size(pair["y"]) - 1)).otherwise(F.array().cast("array<int>"))
+        band = F.aggregate(places, F.lit(first).cast("long"), step)
+        # The bit where both arrays end, in each byte; none if their lengths differ too much.
+        end = F.get(F.array(*[F.lit(1 << e).cast("long") for e in range(width)]), F.size(pair["x"]) - F.size(pair["y"]) + most)
+        return F.struct(band.alias("band"), end.alias("end"))
+
+    pair = F.struct(x.alias("x"), y.alias("y"), start.alias("start"))
+
+    def least_edits(last: Column) -> Column:
+        out = F.lit(None).cast("int")
+        for d in range(most, -1, -1):
+            out = F.when(F.shiftright(last["band"], 8 * d).bitwiseAND(last["end"]) > 0, d).otherwise(out)
+        return out
+
+    return F.get(F.transform(F.transform(F.array(pair), moved), least_edits), 0)
+
 
-    # A lambda's argument is computed once, however often its steps use it.
-    places = F.when(F.length(b) > 0, F.sequence(F.lit(0), F.length(b) - 1)).otherwise(F.array().cast("array<int>"))
-    pair = F.struct(F.split(a, "").alias("x"), F.split(b, "").alias("y"), places.alias("places"), _common_start(a, b).alias("start"))
-    band = F.get(F.transform(F.array(pair), moved), 0)
-    # The bit where both strings end, in each byte; none if their lengths differ too much.
-    end = F.get(F.array(*[F.lit(1 << e).cast("long") for e in range(width)]), F.length(a) - F.length(b) + most)
-    reached = F.transform(F.array(band), lambda v: F.array_position(F.array(*[F.coalesce(F.shiftright(v, 8 * d).bitwiseAND(end) > 0, F.lit(False)) for d in range(most + 1)]), True))
-    found = F.get(reached, 0).cast("int")
-    return F.nullif(found, F.lit(0)) - 1
+def edit_distance(a: Column, b: Column, most: int = MAX_EDITS) -> Column:
+    """The edit distance of two strings, or null if it is above ``most``."""
+    return _distance(_characters(a), _characters(b), _common_start(a, b), most)
+
+
+def word_distance(a: Column, b: Column, most: int = MAX_EDITS) -> Column:
+    """How many words (between single spaces) must be added, removed or changed to get from a to b, or null if more than ``most``."""
+    # Each space within the common start ends a common word.
+    shared = F.substring(a, F.lit(1), _common_start(a, b))
+    return _distance(F.split(a, " "), F.split(b, " "), F.size(F.split(shared, " ")) - 1, most)
+
+
+def _characters(text: Column) -> Column:
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ""))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with a character other than white space: doc_id, key (of the document), line_no, line, hash."""
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return keyed.where(F.col("line").rlike(r"\S")).withColumn("hash", F.xxhash64("line"))
-
+    return keyed.where(F.col("line").rlike(r"\S")).withColumn("hash", F.unhex(F.md5("line")))
 
-def letter_counts(text: str) -> Column:
-    """How often a line has each of the letters, modulo 1024, packed in two numbers."""
-    packed = [F.lit(0).cast("long"), F.lit(0).cast("long")]
-    for k, letter in enumerate(LETTERS):
-        count = F.length(text) - F.length(F.replace(F.col(text), F.lit(letter), F.lit("")))
-        packed[k % 2] = packed[k % 2].bitwiseOR(F.shiftleft(count.cast("long").bitwiseAND(F.lit(1023)), 10 * (k // 2)))
-    return F.struct(packed[0].alias("even"), packed[1].alias("odd"))
 
+def _spaced(line: str) -> Column:
+    """The line with a space behind each character that counts as a word."""
+    return F.when(F.octet_length(line) > F.length(line), F.regexp_replace(line, UNSPACED, "$1 ")).otherwise(F.col(line))
 
-def close_counts(a: Column, b: Column, edits: Column) -> Column:
-    """Whether two lines' letter counts allow for so few edits: an edit adds one letter at most, and removes one at most."""
-    more, fewer = F.lit(0), F.lit(0)
-    for k in range(len(LETTERS)):
-        x, y = (F.shiftright(v["odd" if k % 2 else "even"], 10 * (k // 2)) for v in (a, b))
-        apart = (x - y + 512).bitwiseAND(F.lit(1023)) - 512
-        more, fewer = more + F.greatest(apart, F.lit(0)), fewer + F.greatest(-apart, F.lit(0))
-    # Counts are known modulo 1024, which says nothing about differences of 512 or more.
-    return (edits >= 512) | (more <= edits) & (fewer <= edits)
 
-
-def most_edits(length: Column) -> Column:
-    """How many edits a line of this length may be away from a longer one."""
-    return F.greatest(F.lit(MAX_EDITS), F.floor(length / EDIT_EVERY).cast("int"))
+def _most_words(words: Column) -> Column:
+    """How many words a line of this many words may be away from a longer one."""
+    return F.when(words >= LONG, LONG_EDITS).otherwise(MAX_EDITS)
 
 
 def with_search_keys(lines: DataFrame) -> DataFrame:
-    """Adds ``keys``, under which a line is found and looks for others (``_segment_keys``). Null for short lines."""
-    length, words = F.length("line"), F.col("_words")
-    by_character = _segment_keys("characters", F.col("_characters"), lambda least: F.lit(MAX_EDITS))
-    by_word = _segment_keys("words", words, lambda least: 1 + F.floor(least / 10).cast("int"))
-    none = F.array().cast("array<struct<key: bigint, indexed: boolean>>")
-    few = (F.size(words) < FEW_WORDS) | (length < FEW_CHARACTERS)
-    keys = F.concat(F.when(few, by_character).otherwise(none), F.when(length >= (MAX_EDITS + 1) * EDIT_EVERY, by_word).otherwise(none))
-    # Units are columns of their own since every key uses them.
-    cut = lines.withColumn("_words", F.split(F.regexp_replace("line", UNSPACED, "$1 "), " "))
-    cut = cut.withColumn("_characters", F.when(few, F.split("line", "")))
-    return cut.withColumn("keys", F.when(length >= LEAST_LENGTH, keys)).drop("_words", "_characters")
+    """Adds ``keys``, the hashes under which lines meet (``_segment_keys``). Null for short lines."""
+    none = F.array().cast("array<bigint>")
+    cut = lines.withColumn("_spaced", _spaced("line")).withColumn("_length", F.length("line"))
+    cut = cut.withColumn("_words", F.length("_spaced") - F.length(F.replace(F.col("_spaced"), F.lit(" "), F.lit(""))) + 1)
+    parts = []
+    # A line with a few words more than LEAST_WORDS may still be near one that has fewer.
+    by_character = F.col("_words") < LEAST_WORDS + 2 * MAX_EDITS
+    for kind, n, used in (("characters", F.col("_length"), by_character), ("words", F.col("_words"), F.col("_words") >= LEAST_WORDS)):
+        band = f"_band_{kind}"
+        cut = cut.withColumn(band, F.floor(F.log(n / LEAST_WORDS) / math.log(BAND) + 1e-9).cast("int"))
+        # A line at the start of its band may be near one at the end of the band below.
+        for at, held in ((F.col(band), used), (F.col(band) - 1, used & (F.col(band) > 0) & (n < _least(F.col(band)) + LONG_EDITS))):
+            keys = _segment_keys(kind, n, at, MAX_EDITS)
+            if kind == "words":
+                keys = F.when(_least(at) >= LONG, _segment_keys(kind, n, at, LONG_EDITS)).otherwise(keys)
+            parts.append(F.when(held, keys).otherwise(none))
+    out = cut.withColumn("keys", F.when(F.col("_length") >= LEAST_LENGTH, F.concat(*parts)))
+    return out.select(*lines.columns, "keys")
+
+
+def _parities(units: Column) -> Column:
+    """One bit for each of 64 classes of units: whether their number is odd. An edit changes two bits at most."""
+    return F.aggregate(units, F.lit(0).cast("long"), lambda bits, unit: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(unit).bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def _meetings(keys: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lines that share a key with another one (key, hash, indexed, letters, length and ``low``, the key's smallest hash), and their texts."""
-    places = keys.select("hash", F.explode("keys").alias("at")).select("hash", "at.key", "at.indexed").where("key is not null")
-    # Most lines meet no other one, so texts are looked at only for those that do.
+    """Lines that share a key with another one (key, hash, ``shape`` and ``low``, the key's smallest hash), and the texts and shapes of these lines."""
     same_key = Window.partitionBy("key")
-    places = places.withColumn("low", F.min("hash").over(same_key)).withColumn("high", F.max("hash").over(same_key)).withColumn("found", F.max("indexed").over(same_key))
-    shared = stored(places.where("low != high and found").select("hash", "key", "indexed", "low"), "shared-keys")
+    places = keys.select("hash", F.explode("keys").alias("key"))
+    places = places.withColumn("low", F.min("hash").over(same_key)).withColumn("high", F.max("hash").over(same_key))
+    # Most lines meet no other one, so texts are looked at only for those that do.
+    shared = stored(places.where("low != high").select("hash", "key", "low"), "shared-keys")
     text = lines.select("hash", "line").join(shared.select("hash").distinct(), "hash", "left_semi").dropDuplicates(["hash"])
-    text = stored(text.withColumn("letters", letter_counts("line")).withColumn("length", F.length("line")), "met-lines")
-    return shared.join(text.select("hash", "letters", "length"), "hash"), text
+    text = text.withColumn("_spaced", _spaced("line")).withColumn("_words", F.size(F.split("_spaced", " ")))
+    of_characters = F.when(F.col("_words") < LEAST_WORDS + 2 * MAX_EDITS, _parities(_characters(F.col("line"))))
+    of_words = F.when(F.col("_words") >= LEAST_WORDS, _parities(F.split("_spaced", " ")))
+    shape = F.struct(F.length("line").alias("length"), F.col("_words").alias("words"), of_characters.alias("of_characters"), of_words.alias("of_words"))
+    text = stored(text.select("hash", "line", shape.alias("shape")), "met-lines")
+    return shared.join(text.select("hash", "shape"), "hash"), text
 
 
 def _may_be_near(a: str, b: str) -> Column:
-    """Whether lengths and letter counts of two lines (columns ``a`` and ``b``, structs) allow for a near repeat."""
-    most = most_edits(F.least(f"{a}.length", f"{b}.length"))
-    return (F.abs(F.col(f"{a}.length") - F.col(f"{b}.length")) <= most) & close_counts(F.col(f"{a}.letters"), F.col(f"{b}.letters"), most)
+    """Whether two lines' shapes allow for a near repeat."""
+    words = F.least(f"{a}.words", f"{b}.words")
+
+    def close(count: str, parities: str, most: Column) -> Column:
+        changed = F.bit_count(F.col(f"{a}.{parities}").bitwiseXOR(F.col(f"{b}.{parities}")))
+        return (F.abs(F.col(f"{a}.{count}") - F.col(f"{b}.{count}")) <= most) & (changed <= 2 * most)
+
+    return F.when(words < LEAST_WORDS, close("length", "of_characters", F.lit(MAX_EDITS))).otherwise(close("words", "of_words", _most_words(words)))
 
 
 def _verified(met: DataFrame, text: DataFrame) -> DataFrame:
     """The pairs a, b of hashes whose lines are near repeats."""
-    text = text.select("hash", "line")
-    both = met.join(text.toDF("a", "x"), "a").join(text.toDF("b", "y"), "b")
-    both = both.withColumn("most", most_edits(F.least(F.length("x"), F.length("y"))))
-    near = F.when(F.col("most") == MAX_EDITS, edit_distance(F.col("x"), F.col("y")).isNotNull()).otherwise(F.expr("levenshtein(x, y, most) >= 0"))
-    return both.where(near).select("a", "b")
+    text = text.select("hash", "line", "shape.words")
+    both = met.join(text.toDF("a", "x", "x_words"), "a").join(text.toDF("b", "y", "y_words"), "b")
+    words = F.least("x_words", "y_words")
+    by_word = F.when(words >= LONG, word_distance(_spaced("x"), _spaced("y"), LONG_EDITS)).otherwise(word_distance(_spaced("x"), _spaced("y")))
+    return both.where(F.when(words < LEAST_WORDS, edit_distance(F.col("x"), F.col("y"))).otherwise(by_word).isNotNull()).select("a", "b")
 
 
 def _met(shared: DataFrame, apart: Column) -> DataFrame:
     """Pairs a, b of hashes that share a key and may be near, if ``apart`` holds for their rows x and y."""
     row = F.struct(*[c for c in shared.columns if c != "key"])
-    met = shared.where("indexed").select("key", row.alias("x")).join(shared.select("key", row.alias("y")), "key")
-    met = met.where(apart & _may_be_near("x", "y"))
-    return met.select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct()
+    met = shared.select("key", row.alias("x")).join(shared.select("key", row.alias("y")), "key")
+    return met.where(F.expr("x.hash < y.hash") & apart & _may_be_near("x.shape", "y.shape")).select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b")).distinct()
 
 
 def near_pairs(keys: DataFrame, lines: DataFrame) -> DataFrame:
-    """All pairs a, b of hashes whose lines are near repeats.
+    """All pairs a, b of hashes whose lines are near repeats, the smaller hash first.
 
     Input: hash and keys (``with_search_keys``) of each line once, and a table with hash and line, where lines may repeat.
     """
     shared, text = _meetings(keys, lines)
-    return _verified(stored(_met(shared, F.expr("x.hash != y.hash")), "line-pairs"), text)
+    return _verified(stored(_met(shared, F.lit(True)), "line-pairs"), text)
 
 
 def near_groups(keys: DataFrame, lines: DataFrame) -> DataFrame:
@@ -228,8 +241,8 @@ def near_groups(keys: DataFrame, lines: DataFrame) -> DataFrame:
     """
     shared, text = _meetings(keys, lines)
     shared = stored(shared, "meetings")
-    first = text.select(F.col("hash").alias("low"), F.struct("letters", "length").alias("x"))
-    star = shared.where("hash != low").select("low", "hash", F.struct("letters", "length").alias("y")).dropDuplicates(["low", "hash"])
+    first = text.select(F.col("hash").alias("low"), F.col("shape").alias("x"))
+    star = shared.where("hash != low").select("low", "hash", F.col("shape").alias("y")).dropDuplicates(["low", "hash"])
     star = star.join(first, "low").where(_may_be_near("x", "y")).select(F.col("low").alias("a"), F.col("hash").alias("b"))
     links = stored(_verified(star, text), "first-links")
     labels = components(links)

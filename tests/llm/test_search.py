@@ -161,34 +161,57 @@ def test_edit_distance_matches_the_built_in_one(spark):
     assert both.where("got is not null").count() > 100
 
 
+def edits(x, y) -> int:
+    """Plain edit distance of two sequences."""
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        before, row[0] = row[0], i
+        for j, b in enumerate(y, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (a != b))
+    return row[-1]
+
+
+def near(x: str, y: str) -> bool:
+    a, b = x.split(" "), y.split(" ")
+    words = min(len(a), len(b))
+    if words < 20:
+        return min(len(x), len(y)) >= 20 and abs(len(x) - len(y)) <= 2 and edits(x, y) <= 2
+    most = 3 if words >= 68 else 2
+    return abs(len(a) - len(b)) <= most and edits(a, b) <= most
+
+
+def changed(rng: random.Random, units: list[str], n: int, new: list[str]) -> list[str]:
+    out = list(units)
+    for _ in range(n):
+        at = rng.randrange(len(out))
+        out[at : at + rng.randint(0, 1)] = [rng.choice(new)] * rng.randint(0, 1)
+    return out
+
+
 def test_near_pairs_of_lines_match_all_pairs(spark):
-    rng = random.Random(6)
-    found = set()
-    for _ in range(60):
-        base = sentence(rng, 8)
-        found.add(base)
-        for _ in range(4):
-            at, new = rng.randrange(len(base)), list(base)
-            for _ in range(rng.randint(1, 3)):
-                at = rng.randrange(len(new))
-                new[at] = rng.choice(["", "x", new[at] + "y"])
-            found.add("".join(new))
-    table = spark.createDataFrame([(x,) for x in sorted(found)], "line string").withColumn("hash", F.xxhash64("line"))
-    got = {tuple(r) for r in lines.near_pairs(lines.with_search_keys(table), table).collect()}
-    x, y = table.toDF("x", "a"), table.toDF("y", "b")
-    want = {(r.a, r.b) for r in x.join(y, F.expr("a < b and levenshtein(x, y) <= 2 and length(x) >= 20 and length(y) >= 20")).collect()}
-    assert got == want and len(want) > 50
+    # Lengths on both sides of every limit, edits anywhere.
+    rng, families = random.Random(6), []
+    for n in [4, 5, 6, 8, 12, 17, 18, 19, 20, 21, 22, 23, 29, 30, 31, 32, 44, 45, 46, 47, 60, 66, 67, 68, 69, 70, 71, 101, 102, 103, 152, 230] * 2:
+        base = sentence(rng, n)
+        family = {base} | {"".join(changed(rng, list(base), k, ["x", " "])) for k in (1, 2, 2, 3)}
+        family |= {" ".join(changed(rng, base.split(" "), k, ["xyz", "new"])) for k in (1, 2, 2, 3, 3, 4)}
+        families.append(sorted(family))
+    table = spark.createDataFrame([(x,) for family in families for x in family], "line string").distinct().withColumn("hash", F.xxhash64("line"))
+    line = {r.hash: r.line for r in table.collect()}
+    got = {frozenset((line[r.a], line[r.b])) for r in lines.near_pairs(lines.with_search_keys(table), table).collect()}
+    want = {frozenset((x, y)) for family in families for x in family for y in family if x < y and near(x, y)}
+    assert got == want and len(want) > 500
 
 
 def test_long_lines_with_changed_words_are_near_repeats(spark):
     rng, texts = random.Random(8), []
-    for n in (40, 60, 100, 300, 1000):
+    for n in (21, 40, 60, 100, 300, 1000):
         words = sentence(rng, n).split(" ")
-        replaced = ["xxx" if k % 40 == 7 else w for k, w in enumerate(words)]
+        replaced = ["replaced" if k in (7, 15) else w for k, w in enumerate(words)]
         texts += [" ".join(words), " ".join(replaced), " ".join(words[: n // 3] + words[n // 3 + 1 :])]
     # A text without spaces, made up of random characters.
     unspaced = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(200))
-    texts += [unspaced, unspaced[:50] + "一二三四五" + unspaced[55:], unspaced[:90] + unspaced[95:]]
+    texts += [unspaced, unspaced[:50] + "一二三" + unspaced[53:], unspaced[:90] + unspaced[93:]]
     out = lines.deduplicated(spark.createDataFrame(rows(texts), SCHEMA)).collect()
     assert {r.doc_id for r in out if r.removed} == {i for i in range(len(texts)) if i % 3}
 
