@@ -41,29 +41,38 @@ def _least(band: Column) -> Column:
     return F.ceil(LEAST_WORDS * F.pow(F.lit(BAND), band)).cast("int")
 
 
-def _substring(kind: str, start: Column, size: Column) -> Column:
-    if kind == "characters":
-        return F.substring(F.col("line"), start + 1, size)
-    # Units from the start to the segment's end, and of these the last ones.
-    return F.call_function("substring_index", F.call_function("substring_index", "_spaced", F.lit(" "), start + size), F.lit(" "), -size)
+def _segments(edits: int) -> Column:
+    """Where the segments of a line with so many edits may stand: ``k``, how many sizes from the line's start or end, and by how many units it may have moved.
 
-
-def _segment_keys(kind: str, n: Column, band: Column, edits: int) -> Column:
-    """Hashes of a line's segments, whose size depends on its band of lengths alone.
-
-    Segments are placed from the line's start or its end, whichever is nearer. Of t + 1
+    Segments are placed from the start or the end, whichever is nearer. Of t + 1
     segments, some number k is unchanged with k edits before it and t - k behind it, so
     it may have moved by as many units; hence each also stands for its neighbours.
     """
-    least = _least(band)
-    size = F.floor(least / (edits + 1)).cast("int")
-    keys = []
+    places = []
     for k in range(edits + 1):
         behind = edits - k
-        start = k * size if k <= behind else n - (behind + 1) * size
         reach = min(k, behind)
-        keys += [F.xxhash64(F.lit(f"{kind} {edits} {k}"), least, _substring(kind, start + shift, size)) for shift in range(-reach, reach + 1)]
-    return F.array(*keys)
+        ahead, back = (k, 0) if k <= behind else (0, behind + 1)
+        places += [F.struct(F.lit(k).alias("k"), F.lit(ahead).alias("ahead"), F.lit(back).alias("back"), F.lit(shift).alias("shift")) for shift in range(-reach, reach + 1)]
+    return F.array(*places)
+
+
+def _segment_keys(ways: Column) -> Column:
+    """Hashes of a line's segments, for each way to cut it: by words or not, ``n`` units, the band's ``least`` length, the ``edits`` to allow for.
+
+    A loop over the segments runs faster than one long expression, which the JVM would not compile.
+    """
+    def of_way(way: Column) -> Column:
+        def key(at: Column) -> Column:
+            start = at["ahead"] * way["size"] + F.when(at["back"] > 0, way["n"] - at["back"] * way["size"]).otherwise(0) + at["shift"]
+            # Words from the line's start to the segment's end, and of these the last ones.
+            words = F.call_function("substring_index", F.call_function("substring_index", "_spaced", F.lit(" "), start + way["size"]), F.lit(" "), -way["size"])
+            text = F.when(way["by_word"], words).otherwise(F.substring(F.col("line"), start + 1, way["size"]))
+            return F.xxhash64(way["by_word"], way["least"], at["k"], text)
+
+        return F.transform(F.when(way["edits"] == MAX_EDITS, _segments(MAX_EDITS)).otherwise(_segments(LONG_EDITS)), key)
+
+    return F.flatten(F.transform(ways, of_way))
 
 
 def _common_start(x: Column, y: Column) -> Column:
@@ -141,7 +150,9 @@ def _characters(text: Column) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with a character other than white space: doc_id, key (of the document), line_no, line, hash."""
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # The key comes first: beside the lines, it would be computed from the whole text for each of them.
+    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), F.split("text", "\n").alias("lines"))
+    keyed = keyed.select("doc_id", "key", F.posexplode("lines").alias("line_no", "line"))
     return keyed.where(F.col("line").rlike(r"\S")).withColumn("hash", F.unhex(F.md5("line")))
 
 
@@ -157,22 +168,23 @@ def _most_words(words: Column) -> Column:
 
 def with_search_keys(lines: DataFrame) -> DataFrame:
     """Adds ``keys``, the hashes under which lines meet (``_segment_keys``). Null for short lines."""
-    none = F.array().cast("array<bigint>")
     cut = lines.withColumn("_spaced", _spaced("line")).withColumn("_length", F.length("line"))
     cut = cut.withColumn("_words", F.length("_spaced") - F.length(F.replace(F.col("_spaced"), F.lit(" "), F.lit(""))) + 1)
-    parts = []
+    ways = []
     # A line with a few words more than LEAST_WORDS may still be near one that has fewer.
     by_character = F.col("_words") < LEAST_WORDS + 2 * MAX_EDITS
-    for kind, n, used in (("characters", F.col("_length"), by_character), ("words", F.col("_words"), F.col("_words") >= LEAST_WORDS)):
-        band = f"_band_{kind}"
+    for by_word, n, used in ((False, F.col("_length"), by_character), (True, F.col("_words"), F.col("_words") >= LEAST_WORDS)):
+        band = f"_band_{by_word}"
         cut = cut.withColumn(band, F.floor(F.log(n / LEAST_WORDS) / math.log(BAND) + 1e-9).cast("int"))
         # A line at the start of its band may be near one at the end of the band below.
-        for at, held in ((F.col(band), used), (F.col(band) - 1, used & (F.col(band) > 0) & (n < _least(F.col(band)) + LONG_EDITS))):
-            keys = _segment_keys(kind, n, at, MAX_EDITS)
-            if kind == "words":
-                keys = F.when(_least(at) >= LONG, _segment_keys(kind, n, at, LONG_EDITS)).otherwise(keys)
-            parts.append(F.when(held, keys).otherwise(none))
-    out = cut.withColumn("keys", F.when(F.col("_length") >= LEAST_LENGTH, F.concat(*parts)))
+        for lower in (0, 1):
+            least = _least(F.col(band) - lower)
+            edits = F.when(F.lit(by_word) & (least >= LONG), LONG_EDITS).otherwise(MAX_EDITS)
+            size = F.floor(least / (edits + 1)).cast("int")
+            way = F.struct(F.lit(by_word).alias("by_word"), n.alias("n"), least.alias("least"), edits.alias("edits"), size.alias("size"))
+            ways.append(F.when(used & (F.col(band) > 0) & (n < _least(F.col(band)) + LONG_EDITS) if lower else used, way))
+    out = cut.withColumn("_ways", F.array_compact(F.array(*ways)))
+    out = out.withColumn("keys", F.when(F.col("_length") >= LEAST_LENGTH, _segment_keys(F.col("_ways"))))
     return out.select(*lines.columns, "keys")
 
 
