@@ -5,7 +5,7 @@ import re
 import pytest
 
 from serprank.functions.cleaning import distinct_rows
-from serprank.plans import eda, significance
+from serprank.plans import eda, features, significance
 from serprank.plans.common import labelled
 
 
@@ -52,6 +52,7 @@ JOBS = {
     "rates_by_visitor_country": eda.rates_by_visitor_country,
     "top_destinations": eda.top_destinations,
     "outcome_histograms": eda.outcome_histograms,
+    "position_encodings": lambda spark, folder: features.fit_position_encodings(labelled(spark, folder)),
 }
 
 
