@@ -54,6 +54,7 @@ JOBS = {
     "outcome_histograms": eda.outcome_histograms,
     "position_encodings": lambda spark, folder: features.fit_position_encodings(labelled(spark, folder)),
     "booking_window_histogram": eda.booking_window_histogram,
+    "pvalue_quantiles": segments,
 }
 
 
