@@ -56,6 +56,7 @@ JOBS = {
     "booking_window_histogram": eda.booking_window_histogram,
     "rates_by_discount_bucket": eda.rates_by_discount_bucket,
     "rates_by_review_score": eda.rates_by_review_score,
+    "segment_binomial_tests": segments,
     "pvalue_quantiles": segments,
 }
 
