@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from serprank.operators.binomial import binomial_pvalues
 from serprank.operators.ordered import group_quantiles
 from serprank.plans.common import CLEAN_LABELLED_SQL, labelled
+from serprank.session import saved
 
 SEGMENT = ["prop_id", "srch_destination_id"]
 
@@ -25,19 +26,18 @@ def segment_performance(df: DataFrame, keys=SEGMENT) -> DataFrame:
 
 def binomial_segments(df: DataFrame, keys=SEGMENT) -> DataFrame:
     """Segments with two-sided exact p-values of their click and booking counts against the global rates."""
-    segments = segment_performance(df, keys)
-    totals = df.agg(
-        F.count(F.lit(1)).alias("n"), F.sum("click_bool").alias("c"), F.sum("booking_bool").alias("b")
-    ).first()
+    segments = saved(segment_performance(df, keys), "segments")
+    totals = segments.agg(F.sum("n").alias("n"), F.sum("clicks").alias("c"), F.sum("bookings").alias("b")).first()
     p_click = (totals["c"] or 0) / totals["n"] if totals["n"] else 0.0
     p_book = (totals["b"] or 0) / totals["n"] if totals["n"] else 0.0
     tests = segments.select(F.col("clicks").alias("k"), "n", F.lit(p_click).alias("p")).unionByName(
         segments.select(F.col("bookings").alias("k"), "n", F.lit(p_book).alias("p"))
     )
-    pv = binomial_pvalues(tests)
+    # Far fewer rows than segments: n different impressions are needed for each pair of a count and n.
+    pv = saved(binomial_pvalues(tests), "p-values")
     click_p = pv.where(F.col("p") == F.lit(p_click)).select(F.col("k").alias("clicks"), "n", F.col("pvalue").alias("click_pval"))
     book_p = pv.where(F.col("p") == F.lit(p_book)).select(F.col("k").alias("bookings"), "n", F.col("pvalue").alias("booking_pval"))
-    out = segments.join(click_p, ["clicks", "n"], "left").join(book_p, ["bookings", "n"], "left")
+    out = segments.join(F.broadcast(click_p), ["clicks", "n"], "left").join(F.broadcast(book_p), ["bookings", "n"], "left")
     return out.select(*keys, "n", "clicks", "bookings", "ever_clicked", "ever_booked", "click_pval", "booking_pval")
 
 
@@ -63,7 +63,7 @@ def significant_segments(spark: SparkSession, folder: str, alpha: float = 0.01,
     """Segments with more than ``min_n`` impressions whose click or booking p-value is below ``alpha``."""
     tested = segment_binomial_tests(spark, folder)
     kept = tested.where((F.col("n") > min_n) & ((F.col("click_pval") < alpha) | (F.col("booking_pval") < alpha)))
-    kept = kept.select(*SEGMENT, "n", "click_pval", "booking_pval")
+    kept = saved(kept.select(*SEGMENT, "n", "click_pval", "booking_pval"), "significant-segments")
     cover = kept.agg(F.sum("n").alias("c"), F.count_distinct("prop_id").alias("d")).first()
     return kept.withColumns(
         {

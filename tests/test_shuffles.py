@@ -64,3 +64,7 @@ JOBS = {
 @pytest.mark.parametrize("name", JOBS)
 def test_repeats_are_dropped_without_moving_whole_rows(spark, sf0001, name):
     assert exchanges(JOBS[name](spark, sf0001), "gross_bookings_usd") == 0
+
+
+def test_significant_segments_are_computed_once(spark, sf0001):
+    assert "Exchange" not in significance.significant_segments(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
