@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from serprank.functions.cleaning import distinct_rows
-from serprank.plans import eda, features, significance
+from serprank.operators.ordered import running_sums
+from serprank.plans import audits, eda, features, significance
 from serprank.plans.common import labelled
 
 
@@ -58,6 +60,7 @@ JOBS = {
     "rates_by_review_score": eda.rates_by_review_score,
     "segment_binomial_tests": segments,
     "pvalue_quantiles": segments,
+    "destination_stats_comparison": audits.destination_stats_comparison,
 }
 
 
@@ -66,5 +69,12 @@ def test_repeats_are_dropped_without_moving_whole_rows(spark, sf0001, name):
     assert exchanges(JOBS[name](spark, sf0001), "gross_bookings_usd") == 0
 
 
+def test_running_sums_join_no_rows_by_shuffle(spark, large):
+    df = spark.range(100).select((F.col("id") % 3).alias("k"), "id", F.lit(1).alias("one"))
+    sums = running_sums(df, ["k"], ["id"], ["one"], partitions=7)
+    assert "SortMergeJoin" not in sums._jdf.queryExecution().executedPlan().toString()
+    assert {(r.k, r.id): r.cum_one for r in sums.collect()} == {(i % 3, i): i // 3 + 1 for i in range(100)}
+
+
 def test_significant_segments_are_computed_once(spark, sf0001):
     assert "Exchange" not in significance.significant_segments(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
