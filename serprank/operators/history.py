@@ -19,7 +19,7 @@ def sums_before(df: DataFrame, past: DataFrame, keys: Sequence[str], time: str,
     sums over range partitions then spread a frequent key over many tasks.
     """
     known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*keys, time]])
-    moments = df.where(known).select(*keys, time).distinct().withColumns({v: F.lit(0).cast("long") for v in values})
+    moments = df.where(known).select(*keys, time).withColumns({v: F.lit(0).cast("long") for v in values})
     events = past.where(known).select(*keys, time, *[F.col(v).cast("long").alias(v) for v in values])
     steps = events.unionByName(moments).groupBy(*keys, time).agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(v) for v in values])
     sums = running_sums(steps, keys, [time], values)
