@@ -78,3 +78,7 @@ def test_running_sums_join_no_rows_by_shuffle(spark, large):
 
 def test_significant_segments_are_computed_once(spark, sf0001):
     assert "Exchange" not in significance.significant_segments(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_joined_features_move_wide_rows_three_times(spark, sf0001, large):
+    assert exchanges(features.joined_features_frame(spark, sf0001), "promotion_flag") <= 3
