@@ -82,3 +82,9 @@ def test_significant_segments_are_computed_once(spark, sf0001):
 
 def test_joined_features_move_wide_rows_three_times(spark, sf0001, large):
     assert exchanges(features.joined_features_frame(spark, sf0001), "promotion_flag") <= 3
+
+
+def test_final_features_move_wide_rows_twice_per_log(spark, sf0001, large):
+    joined = features.joined_features(spark, sf0001)
+    for part in features.build_final_features(joined, 0):
+        assert exchanges(part, "promotion_flag") <= 2
