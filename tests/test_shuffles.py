@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from serprank.functions import cleaning
 from serprank.functions.cleaning import distinct_rows
 from serprank.operators.ordered import running_sums
 from serprank.plans import audits, eda, features, significance
@@ -69,6 +70,26 @@ def test_repeats_are_dropped_without_moving_whole_rows(spark, sf0001, name):
     assert exchanges(JOBS[name](spark, sf0001), "gross_bookings_usd") == 0
 
 
+def test_tasks_that_look_for_copies_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
+    kept = distinct_rows(spark.range(0, 5000, 1, 1).select((F.col("id") % 4000).alias("a"), F.lit(None).cast("int").alias("b")))
+    sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 200
+
+
+BOUNDED = [
+    "global_rates",
+]
+
+
+@pytest.mark.parametrize("name", BOUNDED)
+def test_a_larger_log_is_dealt_to_more_tasks(spark, sf0001, monkeypatch, name):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
+    plan = JOBS[name](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    tasks = {int(n) for n in re.findall(r"hashpartitioning\(_hash1#\d+L, _hash2#\d+L, (\d+)\)", plan)}
+    assert tasks and min(tasks) >= labelled(spark, sf0001).count() / 100
+
+
 def test_running_sums_join_no_rows_by_shuffle(spark, large):
     df = spark.range(100).select((F.col("id") % 3).alias("k"), "id", F.lit(1).alias("one"))
     sums = running_sums(df, ["k"], ["id"], ["one"], partitions=7)
