@@ -80,6 +80,7 @@ def test_tasks_that_look_for_copies_do_not_grow_with_the_table(spark, monkeypatc
 BOUNDED = [
     "global_rates",
     "item_exposure",
+    "rates_by_competitor_counts",
 ]
 
 
