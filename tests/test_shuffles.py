@@ -81,6 +81,7 @@ BOUNDED = [
     "global_rates",
     "item_exposure",
     "rates_by_competitor_counts",
+    "rates_by_list_length",
 ]
 
 
