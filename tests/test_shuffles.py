@@ -82,6 +82,7 @@ BOUNDED = [
     "item_exposure",
     "rates_by_competitor_counts",
     "rates_by_list_length",
+    "rates_by_missing_flags",
 ]
 
 
