@@ -83,6 +83,7 @@ BOUNDED = [
     "rates_by_competitor_counts",
     "rates_by_list_length",
     "rates_by_missing_flags",
+    "rates_by_random_flag",
 ]
 
 
