@@ -84,6 +84,7 @@ BOUNDED = [
     "rates_by_list_length",
     "rates_by_missing_flags",
     "rates_by_random_flag",
+    "rates_by_visitor_country",
 ]
 
 
