@@ -85,6 +85,7 @@ BOUNDED = [
     "rates_by_missing_flags",
     "rates_by_random_flag",
     "rates_by_visitor_country",
+    "top_destinations",
 ]
 
 
