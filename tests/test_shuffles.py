@@ -86,6 +86,7 @@ BOUNDED = [
     "rates_by_random_flag",
     "rates_by_visitor_country",
     "top_destinations",
+    "outcome_histograms",
 ]
 
 
