@@ -87,6 +87,7 @@ BOUNDED = [
     "rates_by_visitor_country",
     "top_destinations",
     "outcome_histograms",
+    "position_encodings",
 ]
 
 
