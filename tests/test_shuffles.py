@@ -88,6 +88,7 @@ BOUNDED = [
     "top_destinations",
     "outcome_histograms",
     "position_encodings",
+    "booking_window_histogram",
 ]
 
 
