@@ -89,6 +89,7 @@ BOUNDED = [
     "outcome_histograms",
     "position_encodings",
     "booking_window_histogram",
+    "pvalue_quantiles",
 ]
 
 
