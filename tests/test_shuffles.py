@@ -90,6 +90,7 @@ BOUNDED = [
     "position_encodings",
     "booking_window_histogram",
     "pvalue_quantiles",
+    "rates_by_discount_bucket",
 ]
 
 
