@@ -91,6 +91,7 @@ BOUNDED = [
     "booking_window_histogram",
     "pvalue_quantiles",
     "rates_by_discount_bucket",
+    "rates_by_review_score",
 ]
 
 
