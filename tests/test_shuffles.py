@@ -92,6 +92,7 @@ BOUNDED = [
     "pvalue_quantiles",
     "rates_by_discount_bucket",
     "rates_by_review_score",
+    "segment_binomial_tests",
 ]
 
 
