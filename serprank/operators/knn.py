@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serprank.session import saved, ship_package
@@ -96,8 +96,11 @@ def _with_cell(vectors: DataFrame, cols: Sequence[str], tree: Cells) -> DataFram
     return vectors.mapInArrow(run, ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in vectors.schema] + ["cell long"]))
 
 
-def _closest(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, need: int, far: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query number, distance and id of the ``need`` nearest vectors up to ``far`` away, nearest first. ``ids`` ascend, so ties go to the lowest."""
+def _closest(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, need: int, far: np.ndarray, groups: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query number, distance and id of the ``need`` nearest vectors up to ``far`` away, nearest first. ``ids`` ascend, so ties go to the lowest.
+
+    ``groups`` has the group of each query and of each vector; those of a query's own group are passed over, unless it is -1.
+    """
     out = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
     step = max(1, _BLOCK // max(len(vectors), 1))
     for start in range(0, len(queries) if len(vectors) else 0, step):
@@ -106,9 +109,11 @@ def _closest(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, need: in
         for c in range(q.shape[1]):
             dist += (q[:, c, None] - vectors[None, :, c]) ** 2
         dist = np.sqrt(dist)
+        own = groups[0][start : start + step, None]
+        dist[(own == groups[1]) & (own >= 0)] = np.inf
         last = min(need, len(vectors)) - 1
         most = np.minimum(np.partition(dist, last, axis=1)[:, last], far[start : start + step])
-        row, place = np.nonzero(dist <= most[:, None])
+        row, place = np.nonzero((dist <= most[:, None]) & (dist < np.inf))
         order = np.lexsort((dist[row, place], row))
         row, place = row[order], place[order]
         keep = np.arange(len(row)) - np.searchsorted(row, row) < need
@@ -118,7 +123,7 @@ def _closest(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, need: in
 
 
 def _in_cells(queries: DataFrame, data: DataFrame, cols: Sequence[str], need: int, boxes: tuple[np.ndarray, ...] | None = None) -> DataFrame:
-    """Searches each query (query, cell, far, cols) in one cell: query, far, found, and with ``boxes`` the other cells that may hold nearer ones."""
+    """Searches each query (query, cell, far, group, cols) in one cell: query, far, found, and with ``boxes`` the other cells that may hold nearer ones."""
     held = data.sparkSession.sparkContext.broadcast(boxes)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -126,7 +131,8 @@ def _in_cells(queries: DataFrame, data: DataFrame, cols: Sequence[str], need: in
         lists = right["ids"].combine_chunks()
         owner, ids = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
         order = np.argsort(ids, kind="stable")
-        row, dist, near = _closest(points, _matrix(right, cols)[owner[order]], ids[order], need, far)
+        groups = left["group"].to_numpy(), right["group"].to_numpy()[owner[order]]
+        row, dist, near = _closest(points, _matrix(right, cols)[owner[order]], ids[order], need, far, groups)
         edges = np.searchsorted(row, np.arange(len(points) + 1))
         found = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.StructArray.from_arrays([pa.array(dist), pa.array(near)], ["dist", "nid"]))
         full = np.flatnonzero(np.diff(edges) >= need)
@@ -145,24 +151,30 @@ def _in_cells(queries: DataFrame, data: DataFrame, cols: Sequence[str], need: in
     return queries.groupBy("cell").cogroup(data.groupBy("cell")).applyInArrow(search, schema)
 
 
-def _prepared(queries: DataFrame, data: DataFrame, key: str, cols: Sequence[str], need: int, cell_size: int) -> tuple[DataFrame, DataFrame, np.ndarray, int]:
+def _group(apart: str | None) -> Column:
+    return (F.col(apart) if apart else F.lit(-1)).cast("long").alias("group")
+
+
+def _prepared(queries: DataFrame, data: DataFrame, key: str, cols: Sequence[str], need: int, cell_size: int,
+              apart: str | None = None) -> tuple[DataFrame, DataFrame, np.ndarray, int]:
     """Distinct query vectors with a number, distinct data vectors with their lowest ids, a sample of these, and how many cells they fill."""
     ship_package(data.sparkSession)
-    place = F.row_number().over(Window.partitionBy(*cols).orderBy(key))
+    place = F.row_number().over(Window.partitionBy(*cols, "group").orderBy(key))
     points = [F.col(c).cast("double").alias(c) for c in cols]
-    lowest = data.select(F.col(key).cast("long").alias(key), *points).withColumn("_r", place).where(F.col("_r") <= need)
-    vectors = saved(lowest.groupBy(*cols).agg(F.collect_list(key).alias("ids")), "data-vectors")
-    asked = saved(queries.select(*points).distinct().withColumns({"query": F.monotonically_increasing_id(), "far": F.lit(float("inf"))}), "query-vectors")
+    lowest = data.select(F.col(key).cast("long").alias(key), _group(apart), *points).withColumn("_r", place).where(F.col("_r") <= need)
+    vectors = saved(lowest.groupBy(*cols, "group").agg(F.collect_list(key).alias("ids")), "data-vectors")
+    asked = saved(queries.select(_group(apart), *points).distinct().withColumns({"query": F.monotonically_increasing_id(), "far": F.lit(float("inf"))}), "query-vectors")
     n = vectors.count()
     part = F.shiftrightunsigned(F.xxhash64(*cols), 11) / 2.0**53 < SAMPLE / max(n, 1)
     sample = vectors.where(part).select(*cols).toPandas().to_numpy(float)  # about SAMPLE rows at most
     return asked, vectors, sample, max(1, min(MOST_CELLS, n // cell_size))
 
 
-def _ranked(queries: DataFrame, asked: DataFrame, found: DataFrame, key: str, cols: Sequence[str], k: int, exclude_self: bool) -> DataFrame:
+def _ranked(queries: DataFrame, asked: DataFrame, found: DataFrame, key: str, cols: Sequence[str], k: int, exclude_self: bool,
+            apart: str | None = None) -> DataFrame:
     """The k nearest of all neighbours found, for each query row."""
     points = [F.col(c).cast("double").alias(c) for c in cols]
-    members = queries.select(F.col(key), *points).join(asked.select(*cols, "query"), list(cols)).select(key, "query")
+    members = queries.select(F.col(key), _group(apart), *points).join(asked.select(*cols, "group", "query"), [*cols, "group"]).select(key, "query")
     near = members.join(found.select("query", F.inline("found")).distinct(), "query")
     if exclude_self:
         near = near.where(F.col("nid") != F.col(key))
@@ -172,15 +184,16 @@ def _ranked(queries: DataFrame, asked: DataFrame, found: DataFrame, key: str, co
 
 
 def knn_join(queries: DataFrame, data: DataFrame, key: str, cols: Sequence[str], k: int = 5, exclude_self: bool = True,
-             cell_size: int = CELL_SIZE) -> DataFrame:
+             cell_size: int = CELL_SIZE, apart: str | None = None) -> DataFrame:
     """The k nearest data rows of every query row by Euclidean distance over ``cols``, which hold no NULL.
 
     Returns (key, rank, neighbour_id, distance), ranks 1..k ordered by distance
     and then by lower neighbour id; with ``exclude_self`` a row is never its own
-    neighbour. Fewer rows when fewer data rows exist.
+    neighbour. Fewer rows when fewer data rows exist. ``apart`` names a column of both
+    tables with numbers from 0, such as folds: neighbours then have another number than the query.
     """
     need = k + 1 if exclude_self else k
-    asked, vectors, sample, cells = _prepared(queries, data, key, cols, need, cell_size)
+    asked, vectors, sample, cells = _prepared(queries, data, key, cols, need, cell_size, apart)
     tree = partition_tree(sample, cells)
     placed = saved(_with_cell(vectors, cols, tree), "data-cells")
     # One row per cell: the box around its vectors.
@@ -189,7 +202,7 @@ def knn_join(queries: DataFrame, data: DataFrame, key: str, cols: Sequence[str],
     home = saved(_in_cells(_with_cell(asked, cols, tree), placed, cols, need, box), "home-cells")
     visits = asked.drop("far").join(home.select("query", "far", F.explode("visit").alias("cell")), "query")
     found = home.select("query", "found").union(_in_cells(visits, placed, cols, need).select("query", "found"))
-    return _ranked(queries, asked, found, key, cols, k, exclude_self)
+    return _ranked(queries, asked, found, key, cols, k, exclude_self, apart)
 
 
 def approximate_knn_join(queries: DataFrame, data: DataFrame, key: str, cols: Sequence[str], k: int = 5, exclude_self: bool = True,

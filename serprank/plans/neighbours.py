@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serprank.operators.knn import approximate_knn_join, knn_join, knn_predict, standardize
 from serprank.plans.common import labelled
+from serprank.session import saved
 from serprank.sources import logs
 
 ATTRIBUTES = ["prop_starrating", "prop_review_score", "prop_location_score1", "prop_location_score2", "prop_log_historical_price"]
@@ -55,26 +58,17 @@ def knn_booking_rate(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 def knn_grid_search(spark: SparkSession, folder: str, ks=(3, 5, 7), folds: int = 5, seed: int = 11) -> DataFrame:
     """Five-fold search over k and uniform or distance weights for the booking-rate neighbour model.
 
-    Properties are assigned to folds by a seeded hash; each fold's properties are
-    predicted from the other folds with one neighbour search at the largest k,
-    every setting is scored by R² over all folds, and the best setting is refit
-    on all properties (its in-sample R² is reported beside it).
+    Properties are assigned to folds by a seeded hash; one neighbour search at the
+    largest k predicts every property from the other folds, every setting is scored by
+    R² over all folds, and the best setting is refit on all properties (its in-sample
+    R² is reported beside it).
     """
     vecs = property_vectors(logs.search_log(spark, folder))
     rates = booking_rates(labelled(spark, folder))
-    data = vecs.join(rates, "prop_id", "inner").withColumn("_fold", F.pmod(F.xxhash64(F.lit(seed), "prop_id"), F.lit(folds)))
-    kmax = max(ks)
-    scored = []
-    for f in range(folds):
-        test = data.where(F.col("_fold") == f)
-        train = data.where(F.col("_fold") != f)
-        nb = knn_join(test, train, "prop_id", ATTRIBUTES, k=kmax, exclude_self=False)
-        for k in ks:
-            p = knn_predict(nb, train, "prop_id", "booking_rate", k).withColumn("k", F.lit(k))
-            scored.append(p)
-    preds = scored[0]
-    for p in scored[1:]:
-        preds = preds.unionByName(p)
+    fold = F.pmod(F.xxhash64(F.lit(seed), "prop_id"), F.lit(folds))
+    data = saved(vecs.join(rates, "prop_id", "inner").withColumn("_fold", fold), "rated-properties")
+    near = saved(knn_join(data, data, "prop_id", ATTRIBUTES, k=max(ks), exclude_self=False, apart="_fold"), "other-folds")
+    preds = reduce(DataFrame.unionByName, [knn_predict(near, data, "prop_id", "booking_rate", k).withColumn("k", F.lit(k)) for k in ks])
     truth = data.select("prop_id", "booking_rate")
     long = preds.join(truth, "prop_id").unpivot(["prop_id", "k", "booking_rate"], ["pred_uniform", "pred_distance"], "weights", "pred")
     long = long.withColumn("weights", F.when(F.col("weights") == "pred_uniform", "uniform").otherwise("distance"))
@@ -83,6 +77,7 @@ def knn_grid_search(spark: SparkSession, folder: str, ks=(3, 5, 7), folds: int =
         F.avg((F.col("pred") - F.col("booking_rate")) ** 2).alias("mse"),
         (F.lit(1.0) - F.sum((F.col("pred") - F.col("booking_rate")) ** 2) / F.sum((F.col("booking_rate") - F.lit(mean_y)) ** 2)).alias("r2"),
     )
+    grid = saved(grid, "settings")
     best = grid.orderBy(F.col("r2").desc(), "k", "weights").first()
     nb_all = knn_join(data, data, "prop_id", ATTRIBUTES, k=best["k"], exclude_self=True)
     refit = knn_predict(nb_all, data, "prop_id", "booking_rate").join(truth, "prop_id")

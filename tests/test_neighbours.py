@@ -127,3 +127,25 @@ def test_grid_search_marks_the_best_setting(spark, sf0001):
     assert sorted(zip(got["k"], got["weights"])) == [(k, w) for k in (3, 5, 7) for w in ("distance", "uniform")]
     best = got[got["best"]]
     assert len(best) == 1 and best["r2"].iloc[0] == got["r2"].max() and best["refit_r2"].notna().all()
+
+
+def test_neighbours_come_from_other_groups(spark):
+    points = _points(600, 5)
+    points["part"] = np.arange(len(points)) % 3
+    df = spark.createDataFrame(points)
+    cols = [c for c in points.columns if c not in ("id", "part")]
+    got = knn_join(df, df, "id", cols, k=4, exclude_self=False, cell_size=40, apart="part").toPandas().sort_values(["id", "rank"])
+    x, ids, part = points[cols].to_numpy(), points["id"].to_numpy(), points["part"].to_numpy()
+    for i, mine in got.groupby("id")["neighbour_id"]:
+        at = int(np.flatnonzero(ids == i)[0])
+        d = np.sqrt(((x - x[at]) ** 2).sum(axis=1))
+        assert list(mine) == [n for _, n in sorted(zip(d[part != part[at]], ids[part != part[at]], strict=True))[:4]]
+    assert len(got) == 4 * len(points)
+
+
+def test_grid_search_looks_for_neighbours_once_for_all_folds(spark, sf0001, monkeypatch):
+    searches = []
+    monkeypatch.setattr(neighbours, "knn_join", lambda *args, **kwargs: searches.append(args) or knn_join(*args, **kwargs))
+    grid = neighbours.knn_grid_search(spark, sf0001).collect()
+    assert len(searches) == 2  # one for the folds, one for the refit
+    assert len(grid) == 6 and sum(r.best for r in grid) == 1
